@@ -14,7 +14,7 @@ _HMS = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
 
 
 def _part(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group).cast("int")
+    return F.regexp_extract(c, pattern, group).try_cast("int")
 
 
 def make_date(year: Column, month: Column, day: Column) -> Column:

@@ -105,7 +105,7 @@ def stage_users(raw: DataFrame) -> DataFrame:
     may survive; it is found with a partial aggregation and joined back on the
     unique ``index``, so a hot email never lands in a single task.
     """
-    u = null_sentinels(_with_sources(raw, USER_COLUMNS), rules.NULL_TEXT, raw.columns)
+    u = null_sentinels(_with_sources(raw, USER_COLUMNS), rules.NULL_TEXT, USER_COLUMNS)
     firsts = (
         u.groupBy("email_address")
         .agg(F.min("index").alias("index"))
@@ -288,7 +288,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 def stage_dates(raw: DataFrame) -> DataFrame:
     """Sale-instant records with cleaned columns and removal reason."""
-    read = null_sentinels(_with_sources(raw, DATE_COLUMNS), rules.NULL_TEXT, raw.columns)
+    read = null_sentinels(_with_sources(raw, DATE_COLUMNS), rules.NULL_TEXT, DATE_COLUMNS)
     cleaned = read.withColumns(
         {
             "timestamp": parse_time_of_day("timestamp"),

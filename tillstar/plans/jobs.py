@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import reports, sequence
+from tillstar.plans import quality, reports, sequence, star, warehouse
 from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables
+from tillstar.session import job_target
 from tillstar.sources import raw
 
 
@@ -230,3 +231,89 @@ def users_with_row_index(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_late_sales(spark: SparkSession, source_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     t = _tables(spark, source_dir)
     return sequence.late_sales(t.raw(raw.ORDERS), t.dates, threshold_seconds)
+
+
+# ---------------------------------------------------------------- loads and the warehouse
+
+
+def _load(spark: SparkSession, source_dir: str, job: str, target: str | None) -> DataFrame:
+    return warehouse.load_table(spark, source_dir, job, target or job_target(spark, source_dir, job))
+
+
+def load_users(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, source_dir, "load_users", target)
+
+
+def load_card_details(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, source_dir, "load_card_details", target)
+
+
+def load_store_details(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, source_dir, "load_store_details", target)
+
+
+def load_products(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, source_dir, "load_products", target)
+
+
+def load_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, source_dir, "load_orders", target)
+
+
+def load_date_times(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, source_dir, "load_date_times", target)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "refresh_warehouse")
+    return warehouse.refresh_warehouse(spark, source_dir, target)
+
+
+def resume_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "refresh_warehouse")
+    return warehouse.refresh_warehouse(spark, source_dir, target, resume=True)
+
+
+def capture_store_records(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "capture_store_records")
+    responses = raw.read_raw(spark, source_dir, raw.STORE_RESPONSES)
+    return warehouse.capture_store_records(responses, f"{target}/store_details_csv")
+
+
+def build_star_schema(
+    spark: SparkSession, source_dir: str, target: str | None = None, fail_on_violation: bool = False
+) -> DataFrame:
+    target = target or job_target(spark, source_dir, "build_star_schema")
+    return star.build_star(_tables(spark, source_dir).cleaned(), target, fail_on_violation)
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.primary_key_report(_tables(spark, source_dir).cleaned())
+
+
+def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.orphan_key_report(_tables(spark, source_dir).cleaned())
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def rejected_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "rejected_rows")
+    return quality.rejected_rows(spark, source_dir, f"{target}/quarantine")
+
+
+def cleaning_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.cleaning_null_profile(spark, source_dir)
+
+
+def repeated_email_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_email_report(raw.read_raw(spark, source_dir, raw.USERS))
+
+
+def card_length_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.card_length_mismatches(_tables(spark, source_dir).cards)
+
+
+def weight_conversion_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.weight_conversion_audit(raw.read_raw(spark, source_dir, raw.PRODUCTS))

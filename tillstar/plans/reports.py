@@ -201,7 +201,7 @@ def sales_by_time_period(orders: DataFrame, dates: DataFrame, products: DataFram
 def hourly_sales_profile(orders: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units and number of sales per hour of the day, all days pooled."""
     hours = dates.select(
-        "date_uuid", F.substring("timestamp", 1, 2).cast("int").alias("hour")
+        "date_uuid", F.substring("timestamp", 1, 2).try_cast("int").alias("hour")
     ).filter(F.col("hour").isNotNull())
     sales = with_amount(orders, products).join(hours, "date_uuid")
     return _sales_totals(sales, ["hour"], units=True)

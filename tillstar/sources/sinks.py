@@ -30,4 +30,11 @@ def sink_csv(df: DataFrame, path: str, mode: str = REPLACE) -> None:
     Fields holding commas, quotes or line breaks are quoted; quotes inside
     are doubled.
     """
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
