@@ -62,16 +62,23 @@ def sale_instant(
     year: Column | str, month: Column | str, day: Column | str, time_of_day: Column | str
 ) -> Column:
     """Timestamp without zone of a sale from its text date parts and ``HH:MM:SS`` time."""
-    t = _col(time_of_day)
-    h, m, s = (_part(t, _HMS, i) for i in (1, 2, 3))
-    y = whole_number(year)
-    valid_time = matches_fully(t, _HMS) & h.between(0, 23) & m.between(0, 59) & s.between(0, 59)
-    return F.when(
-        valid_time & (y >= 1),
-        F.try_make_timestamp_ntz(y, whole_number(month), whole_number(day), h, m, s),
+    return sale_instant_of(
+        whole_number(year), whole_number(month), whole_number(day), parse_time_of_day(time_of_day)
     )
 
 
+def sale_instant_of(year: Column, month: Column, day: Column, time_of_day: Column | str) -> Column:
+    """Timestamp without zone from whole-number date parts and a zero-padded ``HH:MM:SS`` time.
+
+    The time is read by position, as the cleaned date dimension writes it;
+    any other text gives null.
+    """
+    t = _col(time_of_day)
+    h, m, s = (F.substring(t, pos, 2).try_cast("int") for pos in (1, 4, 7))
+    padded = t.rlike(r"^[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z") & (h <= 23)
+    return F.when(padded & (year >= 1), F.try_make_timestamp_ntz(year, month, day, h, m, s))
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``; time-zone free for timestamps without zone."""
     return F.timestamp_diff("SECOND", earlier, later)

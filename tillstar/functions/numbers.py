@@ -33,16 +33,19 @@ def round_half_even(x: Column, places: int) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale)
 
 
-def whole_number_in_range(c: Column | str, lo: int, hi: int) -> Column:
-    """The original text when it reads as a whole number in ``[lo, hi]``, else null."""
+def whole_number_in_range(c: Column | str, lo: int, hi: int, parsed: Column | None = None) -> Column:
+    """The original text when it reads as a whole number in ``[lo, hi]``, else null.
+
+    ``parsed`` may pass ``to_number(c)`` computed earlier, to parse only once.
+    """
     c = _col(c)
-    n = to_number(c)
+    n = to_number(c) if parsed is None else parsed
     return F.when((n == F.floor(n)) & n.between(lo, hi), c)
 
 
-def whole_number(c: Column | str) -> Column:
+def whole_number(c: Column | str, parsed: Column | None = None) -> Column:
     """The integer a text reads as when it is a whole number, else null."""
-    n = to_number(c)
+    n = to_number(c) if parsed is None else parsed
     return F.when(n == F.floor(n), n.try_cast("int"))
 
 

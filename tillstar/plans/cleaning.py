@@ -289,18 +289,19 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 def stage_dates(raw: DataFrame) -> DataFrame:
     """Sale-instant records with cleaned columns and removal reason."""
     read = null_sentinels(_with_sources(raw, DATE_COLUMNS), rules.NULL_TEXT, DATE_COLUMNS)
+    parts = {"month": rules.MONTH_RANGE, "day": rules.DAY_RANGE, "year": rules.YEAR_RANGE}
+    # Parse each part once; the checks below reuse the parsed value.
+    read = read.withColumns({f"_n_{c}": to_number(c) for c in parts})
     cleaned = read.withColumns(
         {
             "timestamp": parse_time_of_day("timestamp"),
-            "month": whole_number_in_range("month", *rules.MONTH_RANGE),
-            "day": whole_number_in_range("day", *rules.DAY_RANGE),
-            "year": whole_number_in_range("year", *rules.YEAR_RANGE),
+            **{c: whole_number_in_range(c, lo, hi, parsed=F.col(f"_n_{c}")) for c, (lo, hi) in parts.items()},
             "date_uuid": keep_if_matches("date_uuid", rules.UUID_PATTERN),
             "time_period": keep_if_in("time_period", rules.TIME_PERIODS),
         }
     )
     reason = _first_reason((F.col("date_uuid").isNull(), NO_DATE_UUID))
-    return cleaned.withColumn(REASON, reason)
+    return cleaned.withColumn(REASON, reason).drop(*[f"_n_{c}" for c in parts])
 
 
 def clean_dates(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import quality, reports, sequence, star, warehouse
+from tillstar.plans import analytics, quality, reports, sequence, star, warehouse
 from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables
 from tillstar.session import job_target
@@ -317,3 +317,43 @@ def card_length_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weight_conversion_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.weight_conversion_audit(raw.read_raw(spark, source_dir, raw.PRODUCTS))
+
+
+# ---------------------------------------------------------------- estimates, trends and groupings
+
+
+def approx_distinct_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.approx_distinct_users_by_month(t.orders, t.dates)
+
+
+def approx_distinct_customers_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_store(_tables(spark, source_dir).orders)
+
+
+def approx_amount_quantiles_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.approx_amount_quantiles_by_store_type(t.orders, t.products, t.stores)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_tables(spark, source_dir).orders)
+
+
+def monthly_sales_trend_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.monthly_sales_trend_by_store_type(t.orders, t.products, t.stores, t.dates)
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.product_demand_forecast(t.orders, t.dates, horizon)
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.customer_segments(t.orders, t.products, t.dates, k)
+
+
+def shared_card_user_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shared_card_user_groups(_tables(spark, source_dir).orders)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import rules
-from tillstar.functions.dates import sale_date, sale_instant, seconds_between
-from tillstar.functions.numbers import line_amount, to_boolean, weight_class, whole_number
+from tillstar.functions.dates import make_date, sale_instant, sale_instant_of, seconds_between
+from tillstar.functions.numbers import line_amount, to_boolean, to_number, weight_class, whole_number
 from tillstar.functions.text import digits_only, label_by_prefix
 
 AMOUNT = "amount"
@@ -53,28 +53,48 @@ def rounded_up(total: Column) -> Column:
     return F.round(total, 0).cast("bigint")
 
 
+def _parsed_parts(dates: DataFrame, parts: list[str], extra: list[str] = ()) -> DataFrame:
+    # Each text part is parsed once here; later expressions reuse the number.
+    return dates.select(
+        "date_uuid", *extra, *[c for c in ("timestamp",) if c in dates.columns and c not in extra],
+        *[F.col(p).alias(f"_t_{p}") for p in parts],
+        *[to_number(p).alias(f"_n_{p}") for p in parts],
+    )
+
+
 def month_number(dates: DataFrame) -> DataFrame:
     """Date rows with ``year`` and ``month`` read as whole numbers; other rows left out."""
-    return dates.select(
+    parsed = _parsed_parts(dates, ["year", "month"])
+    return parsed.select(
         "date_uuid",
-        whole_number("year").alias("year"),
-        whole_number("month").alias("month"),
+        whole_number("_t_year", F.col("_n_year")).alias("year"),
+        whole_number("_t_month", F.col("_n_month")).alias("month"),
     ).filter(F.col("year").isNotNull() & F.col("month").isNotNull())
 
 
+def _whole_parts(dates: DataFrame, extra: list[str]) -> DataFrame:
+    parsed = _parsed_parts(dates, ["year", "month", "day"], extra)
+    return parsed.select(
+        "date_uuid", *extra, *[c for c in ("timestamp",) if c in parsed.columns and c not in extra],
+        *[whole_number(f"_t_{p}", F.col(f"_n_{p}")).alias(f"_w_{p}") for p in ("year", "month", "day")],
+    )
+
+
 def with_instant(dates: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Date rows with their sale instant; rows without a valid instant left out."""
-    instant = sale_instant("year", "month", "day", "timestamp")
-    return dates.select("date_uuid", *extra, instant.alias("sale_time")).filter(
+    parts = _whole_parts(dates, list(extra))
+    instant = sale_instant_of(F.col("_w_year"), F.col("_w_month"), F.col("_w_day"), F.col("timestamp"))
+    return parts.select("date_uuid", *extra, instant.alias("sale_time")).filter(
         F.col("sale_time").isNotNull()
     )
 
 
 def with_sale_date(dates: DataFrame) -> DataFrame:
     """Date rows with their calendar date; rows without a valid date left out."""
-    return dates.select("date_uuid", sale_date("year", "month", "day").alias("sale_date")).filter(
-        F.col("sale_date").isNotNull()
-    )
+    parts = _whole_parts(dates, [])
+    return parts.select(
+        "date_uuid", make_date(F.col("_w_year"), F.col("_w_month"), F.col("_w_day")).alias("sale_date")
+    ).filter(F.col("sale_date").isNotNull())
 
 
 def _sales_totals(df: DataFrame, keys: list[str], units: bool = False) -> DataFrame:
