@@ -15,6 +15,7 @@ from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables
 from tillstar.session import job_target
 from tillstar.sources import raw
+from tillstar.streaming import orders as orders_stream
 
 
 def _tables(spark: SparkSession, source_dir: str) -> RetailTables:
@@ -357,3 +358,44 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataF
 
 def shared_card_user_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.shared_card_user_groups(_tables(spark, source_dir).orders)
+
+
+# ---------------------------------------------------------------- streams over arriving orders
+
+
+def _order_stream(spark: SparkSession, source_dir: str):
+    return orders_stream.read_order_stream(spark, raw.table_path(source_dir, raw.ORDERS))
+
+
+def stream_clean_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "stream_clean_orders")
+    fact = f"{target}/orders_table"
+    orders_stream.stream_clean_orders(_order_stream(spark, source_dir), fact, f"{target}/_checkpoint")
+    return spark.read.parquet(fact)
+
+
+def stream_channel_volume(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "stream_channel_volume")
+    out = f"{target}/channel_volume"
+    orders_stream.stream_channel_volume(_order_stream(spark, source_dir), out, f"{target}/_checkpoint")
+    return orders_stream.latest_snapshot(spark, out)
+
+
+def stream_revenue_by_hour(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "stream_revenue_by_hour")
+    t = _tables(spark, source_dir)
+    out = f"{target}/hourly_updates"
+    orders_stream.stream_revenue_by_hour(
+        _order_stream(spark, source_dir), t.products, t.dates, out, f"{target}/_checkpoint"
+    )
+    return orders_stream.hourly_revenue(spark, out)
+
+
+def stream_daily_sales_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    target = target or job_target(spark, source_dir, "stream_daily_sales_upsert")
+    t = _tables(spark, source_dir)
+    table = f"{target}/daily_sales"
+    orders_stream.stream_daily_sales_upsert(
+        _order_stream(spark, source_dir), t.products, t.dates, table, f"{target}/_checkpoint"
+    )
+    return orders_stream.daily_table(spark, table)
