@@ -5,7 +5,8 @@ operators instead range-partition the rows on the sort key (Spark samples the
 key, so partitions are balanced even for skewed keys), run the window inside
 each range partition, and repair each partition's boundary from a table with
 one row per partition. That table is bounded by the partition count, so
-broadcasting it is safe.
+broadcasting it is safe. The partitioned rows are checkpointed once so that
+every step sees the same split.
 
 Sort keys are ascending with nulls first, Spark's default order.
 """
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import ensure_checkpoint_dir
+
 PART = "_range_part"
 
 
@@ -29,9 +32,17 @@ def default_partitions(df: DataFrame) -> int:
 
 
 def range_partitioned(df: DataFrame, order: Sequence[str | Column], num_partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned on ``order``, tagged with their partition number."""
+    """Rows range-partitioned on ``order``, tagged with their partition number.
+
+    Range bounds come from a random sample taken per shuffle, so two
+    computations of the same plan may split differently. The tagged rows are
+    therefore written once with a reliable checkpoint, and every later step
+    reads that one partitioning; a lost executor re-reads it, never re-samples.
+    """
     n = num_partitions or default_partitions(df)
-    return df.repartitionByRange(n, *_cols(order)).withColumn(PART, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.repartitionByRange(n, *_cols(order)).withColumn(PART, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def global_lead(
