@@ -138,7 +138,7 @@ def refresh_warehouse(
     progress = f"{target}/_progress/{input_fingerprint(spark, source_dir)}"
     done: dict[str, tuple] = {}
     if resume and _exists(spark, progress):
-        for row in spark.read.schema(COUNTS_SCHEMA).json(progress).collect():
+        for row in spark.read.schema(COUNTS_SCHEMA).option("recursiveFileLookup", True).json(progress).collect():
             done[row.table_name] = tuple(row)
     rows = []
     for job in jobs or list(LOAD_JOBS):
