@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import rules
-from tillstar.functions.dates import parse_date, parse_month_year, parse_time_of_day
+from tillstar.functions.dates import make_date, parse_date, parse_month_year, parse_time_of_day, sale_instant_of
 from tillstar.functions.numbers import (
     normalize_weight_kg,
     parse_price,
@@ -301,9 +301,34 @@ def stage_dates(raw: DataFrame) -> DataFrame:
         }
     )
     reason = _first_reason((F.col("date_uuid").isNull(), NO_DATE_UUID))
-    return cleaned.withColumn(REASON, reason).drop(*[f"_n_{c}" for c in parts])
+    return cleaned.withColumn(REASON, reason)
 
 
 def clean_dates(raw: DataFrame) -> DataFrame:
     """The date dimension from sale-instant records."""
     return finish(stage_dates(raw), DATE_COLUMNS)
+
+
+# Derived columns that timed_dates adds to the date dimension.
+TIME_COLUMNS = ["sale_time", "sale_date", "year_number", "month_number"]
+
+
+def timed_dates(raw: DataFrame) -> DataFrame:
+    """The date dimension plus each record's instant, calendar date, year and month numbers.
+
+    The derived values are computed from the numbers parsed during cleaning
+    and carried through the de-duplication as aggregate results. Being
+    aggregate outputs, later filters on them (such as "has an instant")
+    stay above the de-duplication instead of being pushed into the raw scan,
+    where they would re-run the whole cleaning per record.
+    """
+    staged = stage_dates(raw).filter(F.col(REASON).isNull())
+    year, month, day = (
+        F.when(F.col(c).isNotNull(), F.col(f"_n_{c}").try_cast("int")) for c in ("year", "month", "day")
+    )
+    return staged.groupBy(*DATE_COLUMNS).agg(
+        F.max(sale_instant_of(year, month, day, F.col("timestamp"))).alias("sale_time"),
+        F.max(make_date(year, month, day)).alias("sale_date"),
+        F.max(year).alias("year_number"),
+        F.max(month).alias("month_number"),
+    ).select(*DATE_COLUMNS, *TIME_COLUMNS)

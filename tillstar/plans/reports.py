@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import rules
-from tillstar.functions.dates import make_date, sale_instant, sale_instant_of, seconds_between
+from tillstar.functions.dates import make_date, sale_instant_of, seconds_between
 from tillstar.functions.numbers import line_amount, to_boolean, to_number, weight_class, whole_number
 from tillstar.functions.text import digits_only, label_by_prefix
+from tillstar.plans.cleaning import TIME_COLUMNS
 
 AMOUNT = "amount"
 
@@ -53,48 +54,45 @@ def rounded_up(total: Column) -> Column:
     return F.round(total, 0).cast("bigint")
 
 
-def _parsed_parts(dates: DataFrame, parts: list[str], extra: list[str] = ()) -> DataFrame:
-    # Each text part is parsed once here; later expressions reuse the number.
-    return dates.select(
-        "date_uuid", *extra, *[c for c in ("timestamp",) if c in dates.columns and c not in extra],
-        *[F.col(p).alias(f"_t_{p}") for p in parts],
-        *[to_number(p).alias(f"_n_{p}") for p in parts],
+def timed(dates: DataFrame) -> DataFrame:
+    """Date rows with ``sale_time``, ``sale_date``, ``year_number`` and ``month_number``.
+
+    The cleaned dimension of ``RetailTables`` already carries them; for any
+    other date table (say, one read back from the warehouse) they are derived
+    from the text parts, each part parsed once.
+    """
+    if all(c in dates.columns for c in TIME_COLUMNS):
+        return dates
+    parsed = dates.withColumns({f"_n_{p}": to_number(p) for p in ("year", "month", "day")})
+    whole = parsed.withColumns(
+        {f"_w_{p}": whole_number(p, F.col(f"_n_{p}")) for p in ("year", "month", "day")}
     )
+    y, m, d = F.col("_w_year"), F.col("_w_month"), F.col("_w_day")
+    return whole.withColumns(
+        {
+            "sale_time": sale_instant_of(y, m, d, F.col("timestamp")),
+            "sale_date": make_date(y, m, d),
+            "year_number": y,
+            "month_number": m,
+        }
+    ).drop(*[f"_{k}_{p}" for k in ("n", "w") for p in ("year", "month", "day")])
 
 
 def month_number(dates: DataFrame) -> DataFrame:
     """Date rows with ``year`` and ``month`` read as whole numbers; other rows left out."""
-    parsed = _parsed_parts(dates, ["year", "month"])
-    return parsed.select(
-        "date_uuid",
-        whole_number("_t_year", F.col("_n_year")).alias("year"),
-        whole_number("_t_month", F.col("_n_month")).alias("month"),
+    return timed(dates).select(
+        "date_uuid", F.col("year_number").alias("year"), F.col("month_number").alias("month")
     ).filter(F.col("year").isNotNull() & F.col("month").isNotNull())
 
 
-def _whole_parts(dates: DataFrame, extra: list[str]) -> DataFrame:
-    parsed = _parsed_parts(dates, ["year", "month", "day"], extra)
-    return parsed.select(
-        "date_uuid", *extra, *[c for c in ("timestamp",) if c in parsed.columns and c not in extra],
-        *[whole_number(f"_t_{p}", F.col(f"_n_{p}")).alias(f"_w_{p}") for p in ("year", "month", "day")],
-    )
-
-
 def with_instant(dates: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Date rows with their sale instant; rows without a valid instant left out."""
-    parts = _whole_parts(dates, list(extra))
-    instant = sale_instant_of(F.col("_w_year"), F.col("_w_month"), F.col("_w_day"), F.col("timestamp"))
-    return parts.select("date_uuid", *extra, instant.alias("sale_time")).filter(
-        F.col("sale_time").isNotNull()
-    )
+    return timed(dates).select("date_uuid", *extra, "sale_time").filter(F.col("sale_time").isNotNull())
 
 
 def with_sale_date(dates: DataFrame) -> DataFrame:
     """Date rows with their calendar date; rows without a valid date left out."""
-    parts = _whole_parts(dates, [])
-    return parts.select(
-        "date_uuid", make_date(F.col("_w_year"), F.col("_w_month"), F.col("_w_day")).alias("sale_date")
-    ).filter(F.col("sale_date").isNotNull())
+    return timed(dates).select("date_uuid", "sale_date").filter(F.col("sale_date").isNotNull())
 
 
 def _sales_totals(df: DataFrame, keys: list[str], units: bool = False) -> DataFrame:
@@ -442,9 +440,7 @@ def sales_fact_wide(
         "product_code", "product_price", "category", weight_class("weight").alias("weight_class")
     )
     shops = stores.select("store_code", "store_type", F.col("country_code").alias("store_country_code"))
-    times = dates.select(
-        "date_uuid", "time_period", sale_instant("year", "month", "day", "timestamp").alias("sale_time")
-    )
+    times = timed(dates).select("date_uuid", "time_period", "sale_time")
     payment = cards.select("card_number", "card_provider")
     buyers = users.select("user_uuid", F.col("country_code").alias("user_country_code"))
     wide = (

@@ -46,7 +46,8 @@ class RetailTables:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return cleaning.clean_dates(self.raw(raw.DATES))
+        """Cleaned date records with their parsed instant (see ``cleaning.timed_dates``)."""
+        return cleaning.timed_dates(self.raw(raw.DATES))
 
     def cleaned(self) -> dict[str, DataFrame]:
         """The six cleaned tables under their warehouse names."""
@@ -56,5 +57,5 @@ class RetailTables:
             "dim_store_details": self.stores,
             "dim_products": self.products,
             "orders_table": self.orders,
-            "dim_date_times": self.dates,
+            "dim_date_times": self.dates.select(*cleaning.DATE_COLUMNS),
         }

@@ -34,6 +34,7 @@ def local_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
