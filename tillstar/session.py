@@ -12,6 +12,9 @@ import os
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.tillstar.warehouse.dir"
+# The cleaning rules compile to large generated methods; let the JVM compile
+# them instead of interpreting methods over its default 8 KB limit.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -34,7 +37,8 @@ def local_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

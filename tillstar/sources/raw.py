@@ -22,6 +22,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Reads one raw source table."""
-    return spark.read.parquet(table_path(source_dir, name))
+def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Reads one raw source table.
+
+    Cleaning is CPU-bound (pattern checks on every text cell). When a table
+    arrives in fewer scan partitions than the cluster has cores (a small file
+    with a single row group), ``spread`` deals its rows round-robin over all
+    cores first. Large tables already scan in many partitions and are left
+    as they are, so this never adds a shuffle at scale.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
