@@ -169,8 +169,8 @@ card_records AS (
   FROM card_lines
   WHERE line <> '' AND length(_unquoted) - length(replace(_unquoted, ',', '')) + 1 <= 5
 ),
-cards AS (
-  SELECT DISTINCT * FROM (
+cards_all AS (
+  SELECT * FROM (
     SELECT {card("card_number")} AS card_number,
       CASE WHEN regexp_full_match(expiry_date, '([0-9]{{1,2}})/([0-9]{{2}})')
             AND TRY_CAST(regexp_extract(expiry_date, '([0-9]{{1,2}})/', 1) AS INTEGER) BETWEEN 1 AND 12
@@ -182,7 +182,8 @@ cards AS (
       {ymd("date_payment_confirmed")} AS date_payment_confirmed
     FROM card_records WHERE card_provider IN {_in(rules.CARD_PROVIDER_LENGTHS)}
   ) WHERE card_number IS NOT NULL
-)"""
+),
+cards AS (SELECT DISTINCT * FROM cards_all)"""
 
 _STORE_FIELDS = [
     "address", "longitude", "lat", "locality", "store_code", "staff_numbers", "opening_date",
@@ -194,8 +195,8 @@ store_records AS (
   SELECT {", ".join(f"{na(f'json_extract_string(_b, {_q(chr(36) + chr(46) + f)})')} AS {f}" for f in _STORE_FIELDS)}
   FROM (SELECT CASE WHEN json_valid(body) THEN body END AS _b FROM store_responses WHERE status_code = 200)
 ),
-stores AS (
-  SELECT DISTINCT * FROM (
+stores_all AS (
+  SELECT * FROM (
     SELECT
       CASE WHEN regexp_full_match(address, '\\s*\\S+\\s*') THEN NULL ELSE address END AS address,
       {r_even(num("longitude"), 1)} AS longitude,
@@ -211,14 +212,15 @@ stores AS (
            WHEN contains(continent, 'America') THEN 'America' END AS continent
     FROM store_records
   ) WHERE staff_numbers IS NOT NULL AND store_code IS NOT NULL AND store_type IS NOT NULL
-)"""
+),
+stores AS (SELECT DISTINCT * FROM stores_all)"""
 
 _PRODUCT_TEXT = ["product_name", "product_price", "weight", "category", "ean", "date_added", "uuid", "removed", "product_code"]
 
 CLEAN_PRODUCTS_SQL = f"""
 products_read AS (SELECT {", ".join(f"{na(c)} AS {c}" for c in _PRODUCT_TEXT)} FROM product_catalog),
-products AS (
-  SELECT DISTINCT * FROM (
+products_all AS (
+  SELECT * FROM (
     SELECT product_name,
       TRY_CAST({r_even(num("trim(product_price, '£')"), 2)} AS DECIMAL(12,2)) AS product_price,
       {weight_kg("weight")} AS weight,
@@ -230,7 +232,8 @@ products AS (
       {full("product_code", rules.PRODUCT_CODE_PATTERN)} AS product_code
     FROM products_read
   ) WHERE product_code IS NOT NULL
-)"""
+),
+products AS (SELECT DISTINCT * FROM products_all)"""
 
 ORDER_ROW_SQL = f"""
     {full("date_uuid", UUID)} AS date_uuid,
@@ -241,11 +244,12 @@ ORDER_ROW_SQL = f"""
     TRY_CAST(trunc({num("product_quantity")}) AS BIGINT) AS product_quantity"""
 
 CLEAN_ORDERS_SQL = f"""
-orders AS (SELECT DISTINCT {ORDER_ROW_SQL} FROM orders_table)"""
+orders_all AS (SELECT {ORDER_ROW_SQL} FROM orders_table),
+orders AS (SELECT DISTINCT * FROM orders_all)"""
 
 CLEAN_DATES_SQL = f"""
-dates AS (
-  SELECT DISTINCT * FROM (
+dates_all AS (
+  SELECT * FROM (
     SELECT {hms(null_text('"timestamp"'))} AS "timestamp",
       {whole_in("month", 1, 12)} AS month,
       {whole_in("year", 1980, 2022)} AS year,
@@ -254,7 +258,8 @@ dates AS (
       {full("date_uuid", UUID)} AS date_uuid
     FROM date_details
   ) WHERE date_uuid IS NOT NULL
-)"""
+),
+dates AS (SELECT DISTINCT * FROM dates_all)"""
 
 HELPER_VIEWS_SQL = f"""
 sales AS (
@@ -490,6 +495,48 @@ REPORT_SQL = {
         FROM (SELECT store_number, arg_max(body, fetched_at) AS body FROM store_responses WHERE status_code = 200 GROUP BY 1)""",
 }
 
+_RECORD_LINES = "(SELECT count(*) FROM card_lines WHERE line <> '' AND length(_unquoted) - length(replace(_unquoted, ',', '')) + 1 <= 5)"
+_ROWS_IN = {
+    "dim_users": "(SELECT count(*) FROM legacy_users)",
+    "dim_card_details": _RECORD_LINES,
+    "dim_store_details": "(SELECT count(*) FROM store_responses WHERE status_code = 200)",
+    "dim_products": "(SELECT count(*) FROM product_catalog)",
+    "orders_table": "(SELECT count(*) FROM orders_table)",
+    "dim_date_times": "(SELECT count(*) FROM date_details)",
+}
+_ROWS_OUT = {
+    "dim_users": "users", "dim_card_details": "cards", "dim_store_details": "stores",
+    "dim_products": "products", "orders_table": "orders", "dim_date_times": "dates",
+}
+REPORT_SQL["refresh_warehouse"] = "SELECT table_name, rows_in, rows_out, 100.0 * (rows_in - rows_out) / rows_in AS lost_percent FROM (" + " UNION ALL ".join(
+    f"SELECT {_q(t)} AS table_name, CAST({_ROWS_IN[t]} AS BIGINT) AS rows_in, CAST((SELECT count(*) FROM {_ROWS_OUT[t]}) AS BIGINT) AS rows_out"
+    for t in _ROWS_IN
+) + ")"
+
+REPORT_SQL["rejected_rows"] = f"""
+    SELECT table_name, reason, CAST(n AS BIGINT) AS row_count FROM (
+      SELECT 'dim_users' AS table_name, 'email_repeat' AS reason,
+             (SELECT count(*) FROM users_read) - (SELECT count(DISTINCT "index") FROM users_kept) AS n
+      UNION ALL SELECT 'dim_users', 'no_user_uuid', (SELECT count(*) FROM users_kept WHERE user_uuid IS NULL)
+      UNION ALL SELECT 'dim_card_details', 'bad_line', (SELECT count(*) FROM card_lines) - {_RECORD_LINES}
+      UNION ALL SELECT 'dim_card_details', 'unknown_provider',
+             (SELECT count(*) FROM card_records WHERE card_provider IS NULL OR card_provider NOT IN {_in(rules.CARD_PROVIDER_LENGTHS)})
+      UNION ALL SELECT 'dim_card_details', 'no_card_number',
+             (SELECT count(*) FROM card_records WHERE card_provider IN {_in(rules.CARD_PROVIDER_LENGTHS)} AND {card("card_number")} IS NULL)
+      UNION ALL SELECT 'dim_card_details', 'duplicate', (SELECT count(*) FROM cards_all) - (SELECT count(*) FROM cards)
+      UNION ALL SELECT 'dim_store_details', 'error_response', (SELECT count(*) FROM store_responses WHERE status_code <> 200)
+      UNION ALL SELECT 'dim_store_details', 'no_staff_numbers',
+             (SELECT count(*) FROM store_records WHERE {num("staff_numbers")} IS NULL)
+      UNION ALL SELECT 'dim_store_details', 'no_store_code_or_type',
+             (SELECT count(*) FROM store_records WHERE {num("staff_numbers")} IS NOT NULL) - (SELECT count(*) FROM stores_all)
+      UNION ALL SELECT 'dim_store_details', 'duplicate', (SELECT count(*) FROM stores_all) - (SELECT count(*) FROM stores)
+      UNION ALL SELECT 'dim_products', 'no_product_code', (SELECT count(*) FROM product_catalog) - (SELECT count(*) FROM products_all)
+      UNION ALL SELECT 'dim_products', 'duplicate', (SELECT count(*) FROM products_all) - (SELECT count(*) FROM products)
+      UNION ALL SELECT 'orders_table', 'duplicate', (SELECT count(*) FROM orders_all) - (SELECT count(*) FROM orders)
+      UNION ALL SELECT 'dim_date_times', 'no_date_uuid', (SELECT count(*) FROM date_details) - (SELECT count(*) FROM dates_all)
+      UNION ALL SELECT 'dim_date_times', 'duplicate', (SELECT count(*) FROM dates_all) - (SELECT count(*) FROM dates)
+    ) WHERE n > 0"""
+
 # Jobs whose results equal another statement's.
 REPORT_SQL["stream_clean_orders"] = REPORT_SQL["load_orders"]
 REPORT_SQL["stream_channel_volume"] = REPORT_SQL["volume_by_channel"]
