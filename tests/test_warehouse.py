@@ -115,3 +115,20 @@ def test_null_profile_counts_zeros_and_known_columns(spark, small_dir):
           AND first_name IS NOT NULL AND (first_name = 'NULL' OR regexp_matches(first_name, '[^a-zA-Z-]'))
     """
     assert profile[("dim_users", "first_name")] == duckdb_rows(small_dir, sql)[1][0][0]
+
+
+def test_reports_over_the_written_warehouse_equal_reports_from_sources(spark, small_dir, scratch):
+    from tillstar.plans import reports, sequence
+    from tillstar.plans.tables import WarehouseTables
+
+    target = tempfile.mkdtemp(dir=scratch)
+    warehouse.refresh_warehouse(spark, small_dir, target)
+    t_a, t_b = RetailTables(spark, small_dir), WarehouseTables(spark, target)
+    pairs = [
+        (reports.sales_by_month(t_a.orders, t_a.dates, t_a.products), reports.sales_by_month(t_b.orders, t_b.dates, t_b.products)),
+        (reports.daily_sales(t_a.orders, t_a.dates, t_a.products), reports.daily_sales(t_b.orders, t_b.dates, t_b.products)),
+        (sequence.avg_sale_gap_by_year(t_a.orders, t_a.dates), sequence.avg_sale_gap_by_year(t_b.orders, t_b.dates)),
+        (reports.cross_border_sales(t_a.orders, t_a.users, t_a.stores), reports.cross_border_sales(t_b.orders, t_b.users, t_b.stores)),
+    ]
+    for a, b in pairs:
+        assert normalise(a.collect()) == normalise(b.collect())

@@ -45,3 +45,33 @@ def orphan_foreign_keys(
         F.col("key_value").cast("string").alias("key_value"),
         "row_count",
     )
+
+
+def orphan_foreign_keys_all(child: DataFrame, references: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """``orphan_foreign_keys`` for several key columns of one child in a single pass.
+
+    ``references`` maps a child column to ``(parent, parent_key, parent_table)``.
+    The child's key columns are unpivoted into (column, value) pairs and
+    counted once, so the child is scanned once whatever the number of keys;
+    all parents' keys are compared in one anti-join.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("fk_column"), F.col(c).cast("string").alias("key_value")) for c in references]
+    )
+    counts = (
+        child.select(F.explode(pairs).alias("_k"))
+        .select("_k.*")
+        .filter(F.col("key_value").isNotNull())
+        .groupBy("fk_column", "key_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    parent_keys = None
+    for column, (parent, parent_key, _) in references.items():
+        keys = parent.select(F.lit(column).alias("fk_column"), F.col(parent_key).cast("string").alias("key_value"))
+        parent_keys = keys if parent_keys is None else parent_keys.unionByName(keys)
+    orphans = counts.join(parent_keys, ["fk_column", "key_value"], "left_anti")
+    table = None
+    for column, (_, _, parent_table) in references.items():
+        cond = F.col("fk_column") == column
+        table = F.when(cond, F.lit(parent_table)) if table is None else table.when(cond, F.lit(parent_table))
+    return orphans.select("fk_column", table.alias("parent_table"), "key_value", "row_count")

@@ -141,6 +141,11 @@ def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_store(t.orders, t.products, t.stores)
 
 
+def store_revenue_per_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reports.store_revenue_per_staff(t.orders, t.products, t.stores)
+
+
 def store_revenue_rank_in_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.store_revenue_rank_in_country(revenue_by_store(spark, source_dir))
 

@@ -342,6 +342,10 @@ REPORT_SQL = {
         SELECT country_code, store_code, store_type, total_sales,
                CAST(rank() OVER (PARTITION BY country_code ORDER BY total_sales DESC NULLS LAST) AS INTEGER) AS revenue_rank
         FROM r""",
+    "store_revenue_per_staff": f"""
+        SELECT store_code, st.store_type, st.country_code, st.staff_numbers, {_TOTALS},
+               CASE WHEN st.staff_numbers <> 0 THEN CAST(sum(amount) AS DOUBLE) / st.staff_numbers END AS revenue_per_staff
+        FROM sales JOIN stores st USING (store_code) GROUP BY 1, 2, 3, 4""",
     "cross_border_sales": """
         SELECT u.country_code AS user_country_code, st.country_code AS store_country_code, CAST(count(*) AS BIGINT) AS order_count
         FROM orders o JOIN users u USING (user_uuid) JOIN stores st USING (store_code) GROUP BY 1, 2""",

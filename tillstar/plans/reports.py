@@ -315,6 +315,22 @@ def revenue_by_store(orders: DataFrame, products: DataFrame, stores: DataFrame)
     return _sales_totals(sales, ["store_code", "store_type", "country_code"], units=True)
 
 
+def store_revenue_per_staff(orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue per staff member of every store, to compare store productivity.
+
+    One row per store row of the join (store code, type, country and staff);
+    ``revenue_per_staff`` is null when the staff count is zero or unknown.
+    """
+    sales = join_stores(with_amount(orders, products), stores, ["store_type", "country_code", "staff_numbers"])
+    per_store = sales.groupBy("store_code", "store_type", "country_code", "staff_numbers").agg(
+        F.sum(AMOUNT).alias("total_sales")
+    )
+    per_head = F.try_divide(F.col("total_sales").cast("double"), F.col("staff_numbers").cast("double"))
+    return per_store.withColumn(
+        "revenue_per_staff", F.when(F.col("staff_numbers") != 0, per_head)
+    )
+
+
 def store_revenue_rank_in_country(store_revenue: DataFrame) -> DataFrame:
     """Ranks every store by revenue within its country; null revenue ranks last.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import rules
 from tillstar.functions.numbers import to_boolean, weight_class
 from tillstar.functions.text import label_by_prefix
-from tillstar.operators.keys import orphan_foreign_keys, primary_key_violations
+from tillstar.operators.keys import orphan_foreign_keys_all, primary_key_violations
 
 # Primary key of each dimension.
 DIMENSION_KEYS = {
@@ -136,12 +136,9 @@ def primary_key_report(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_key_report(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact key values with no dimension row, for the five foreign keys."""
-    fact = star["orders_table"]
-    parts = [
-        orphan_foreign_keys(fact, col, star[dim], DIMENSION_KEYS[dim], dim) for col, dim in FOREIGN_KEYS.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Fact key values with no dimension row, for the five foreign keys, in one pass over the fact."""
+    references = {col: (star[dim], DIMENSION_KEYS[dim], dim) for col, dim in FOREIGN_KEYS.items()}
+    return orphan_foreign_keys_all(star["orders_table"], references)
 
 
 def key_violations(star: dict[str, DataFrame]) -> DataFrame:

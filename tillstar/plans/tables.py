@@ -59,3 +59,51 @@ class RetailTables:
             "orders_table": self.orders,
             "dim_date_times": self.dates.select(*cleaning.DATE_COLUMNS),
         }
+
+
+class WarehouseTables(RetailTables):
+    """The cleaned tables read back from a warehouse written by the load jobs.
+
+    Reports take the same DataFrames either way; reading the warehouse skips
+    cleaning and de-duplicating the raw fact for every report, which is how
+    repeated reporting should run on large data.
+    """
+
+    NAMES = {
+        "users": "dim_users",
+        "cards": "dim_card_details",
+        "stores": "dim_store_details",
+        "products": "dim_products",
+        "orders": "orders_table",
+        "dates": "dim_date_times",
+    }
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str):
+        super().__init__(spark, warehouse_dir)
+
+    def _table(self, key: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.source_dir.rstrip('/')}/{self.NAMES[key]}")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._table("users")
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return self._table("cards")
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return self._table("stores")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._table("products")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._table("orders")
+
+    @cached_property
+    def dates(self) -> DataFrame:
+        return self._table("dates")
