@@ -61,3 +61,12 @@ def test_lead_with_a_hot_key_is_exact(spark):
     got = {r.id: r.next_id for r in global_lead(df, ["k", "id"], ["id"], num_partitions=6).collect()}
     ordered = sorted(data, key=lambda r: (r[1], r[0]))
     assert got == {r[0]: (ordered[i + 1][0] if i + 1 < len(ordered) else None) for i, r in enumerate(ordered)}
+
+
+def test_range_partitions_split_a_hot_leading_key(spark):
+    from tillstar.operators.ordering import PART, range_partitioned
+
+    data = [(i, 0 if i % 5 < 2 else i) for i in range(4000)]
+    df = spark.createDataFrame(data, "id long, k long")
+    sizes = [r["count"] for r in range_partitioned(df, ["k", "id"], 8).groupBy(PART).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 0.25 * 4000

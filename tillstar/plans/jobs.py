@@ -15,6 +15,7 @@ from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables
 from tillstar.session import job_target
 from tillstar.sources import raw
+from tillstar.sources.sinks import sink_table
 from tillstar.streaming import orders as orders_stream
 
 
@@ -202,9 +203,12 @@ def avg_purchase_gap_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.avg_purchase_gap_by_user(t.orders, t.dates)
 
 
-def sales_fact_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_fact_wide(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the denormalised sales fact and returns the written table."""
     t = _tables(spark, source_dir)
-    return reports.sales_fact_wide(t.orders, t.products, t.stores, t.dates, t.cards, t.users)
+    path = f"{target or job_target(spark, source_dir, 'sales_fact_wide')}/sales_fact_wide"
+    sink_table(reports.sales_fact_wide(t.orders, t.products, t.stores, t.dates, t.cards, t.users), path)
+    return spark.read.parquet(path)
 
 
 def card_length_profile(spark: SparkSession, source_dir: str) -> DataFrame:

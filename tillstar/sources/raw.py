@@ -32,7 +32,12 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     as they are, so this never adds a shuffle at scale.
     """
     df = spark.read.parquet(table_path(source_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if not spread:
+        return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) cannot count partitions.
+        return df
+    return df.repartition(cores) if partitions < cores else df
