@@ -17,6 +17,9 @@ DATES = "date_details"
 
 RAW_TABLES = [USERS, CARD_LINES, STORE_RESPONSES, PRODUCTS, ORDERS, DATES]
 
+# Below this scan size a table cleans faster in place than after an extra shuffle.
+SPREAD_MIN_BYTES = 1 << 20
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -28,8 +31,8 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     Cleaning is CPU-bound (pattern checks on every text cell). When a table
     arrives in fewer scan partitions than the cluster has cores (a small file
     with a single row group), ``spread`` deals its rows round-robin over all
-    cores first. Large tables already scan in many partitions and are left
-    as they are, so this never adds a shuffle at scale.
+    cores first. Tiny tables and large tables (which already scan in many
+    partitions) are left as they are, so this never adds a shuffle at scale.
     """
     df = spark.read.parquet(table_path(source_dir, name))
     if not spread:
@@ -37,7 +40,9 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     try:
         cores = spark.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().longValue()
     except Exception:
         # Sessions without a local context (remote clients) cannot count partitions.
         return df
-    return df.repartition(cores) if partitions < cores else df
+    worth_spreading = size >= SPREAD_MIN_BYTES and partitions < cores
+    return df.repartition(cores) if worth_spreading else df
