@@ -33,19 +33,20 @@ class LoadJob:
     stage: Callable[[DataFrame], DataFrame]
     columns: list[str]
     dedup: bool
+    # True for a staged record that counts as handed to cleaning.
     records_in: Callable[[], F.Column]
 
 
 def _all_rows() -> F.Column:
-    return F.count(F.lit(1))
+    return F.lit(True)
 
 
 def _card_records() -> F.Column:
-    return F.count(F.when(F.col("line_kind") == card_files.RECORD, F.lit(1)))
+    return F.col("line_kind") == card_files.RECORD
 
 
 def _ok_responses() -> F.Column:
-    return F.count(F.when(F.col("status_code") == store_api.OK, F.lit(1)))
+    return F.coalesce(F.col("status_code") == store_api.OK, F.lit(False))
 
 
 LOAD_JOBS = {
@@ -84,15 +85,35 @@ def cleaned_table(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
 
 
 def write_counted(spark: SparkSession, source_dir: str, job: str, path: str, mode: str = REPLACE) -> tuple[int, int]:
-    """Writes one load job's table to ``path``; returns (rows in, rows out) seen during the write."""
+    """Writes one load job's table to ``path``; returns (rows in, rows out) seen during the write.
+
+    Both counts are observed in the final stage, next to the write, where
+    Spark applies each task's metrics exactly once even if earlier stages
+    are recomputed after a lost executor. For de-duplicated tables, kept and
+    removed records travel through the same aggregation: each group carries
+    how many records it holds, so records in and rows out are both sums over
+    the aggregated rows.
+    """
     spec = LOAD_JOBS[job]
-    seen_in, seen_out = Observation(f"{job}_in"), Observation(f"{job}_out")
-    staged = spec.stage(raw.read_raw(spark, source_dir, spec.source)).observe(
-        seen_in, spec.records_in().alias("n")
-    )
-    out = cleaning.finish(staged, spec.columns, spec.dedup).observe(seen_out, _all_rows().alias("n"))
+    seen = Observation(f"{job}_counts")
+    staged = spec.stage(raw.read_raw(spark, source_dir, spec.source))
+    kept = F.col(cleaning.REASON).isNull()
+    if spec.dedup:
+        groups = staged.groupBy(cleaning.REASON, *spec.columns).agg(
+            F.count(F.when(spec.records_in(), F.lit(1))).alias("_in")
+        )
+        counted = groups.observe(
+            seen, F.sum("_in").alias("rows_in"), F.count(F.when(kept, F.lit(1))).alias("rows_out")
+        )
+    else:
+        counted = staged.observe(
+            seen,
+            F.count(F.when(spec.records_in(), F.lit(1))).alias("rows_in"),
+            F.count(F.when(kept, F.lit(1))).alias("rows_out"),
+        )
+    out = counted.filter(kept).select(*spec.columns)
     sink_table(out, path, mode)
-    return int(seen_in.get["n"]), int(seen_out.get["n"])
+    return int(seen.get["rows_in"] or 0), int(seen.get["rows_out"] or 0)
 
 
 def load_table(spark: SparkSession, source_dir: str, job: str, target: str, mode: str = REPLACE) -> DataFrame:
@@ -184,7 +205,7 @@ def load_star_to_database(
     rows = []
     for job, spec in LOAD_JOBS.items():
         seen = Observation(f"{job}_db")
-        out = cleaned_table(spark, source_dir, job).observe(seen, _all_rows().alias("n"))
+        out = cleaned_table(spark, source_dir, job).observe(seen, F.count(F.lit(1)).alias("n"))
         sink_jdbc(out, url, spec.table, mode, properties)
         rows.append((spec.table, int(seen.get["n"])))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
