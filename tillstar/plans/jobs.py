@@ -8,6 +8,8 @@ write tables put them under the session's warehouse root (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import analytics, quality, reports, sequence, star, warehouse
@@ -376,22 +378,31 @@ def _order_stream(spark: SparkSession, source_dir: str):
     return orders_stream.read_order_stream(spark, raw.table_path(source_dir, raw.ORDERS))
 
 
+def _stream_target(spark: SparkSession, source_dir: str, job: str, target: str | None) -> str:
+    """The stream's output and checkpoint folder.
+
+    Pass the same ``target`` again to resume a stream where it stopped; without
+    one, each call starts a new run folder and reads the whole source.
+    """
+    return target or f"{job_target(spark, source_dir, job)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def stream_clean_orders(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    target = target or job_target(spark, source_dir, "stream_clean_orders")
+    target = _stream_target(spark, source_dir, "stream_clean_orders", target)
     fact = f"{target}/orders_table"
     orders_stream.stream_clean_orders(_order_stream(spark, source_dir), fact, f"{target}/_checkpoint")
     return spark.read.parquet(fact)
 
 
 def stream_channel_volume(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    target = target or job_target(spark, source_dir, "stream_channel_volume")
+    target = _stream_target(spark, source_dir, "stream_channel_volume", target)
     out = f"{target}/channel_volume"
     orders_stream.stream_channel_volume(_order_stream(spark, source_dir), out, f"{target}/_checkpoint")
     return orders_stream.latest_snapshot(spark, out)
 
 
 def stream_revenue_by_hour(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    target = target or job_target(spark, source_dir, "stream_revenue_by_hour")
+    target = _stream_target(spark, source_dir, "stream_revenue_by_hour", target)
     t = _tables(spark, source_dir)
     out = f"{target}/hourly_updates"
     orders_stream.stream_revenue_by_hour(
@@ -401,7 +412,7 @@ def stream_revenue_by_hour(spark: SparkSession, source_dir: str, target: str | N
 
 
 def stream_daily_sales_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    target = target or job_target(spark, source_dir, "stream_daily_sales_upsert")
+    target = _stream_target(spark, source_dir, "stream_daily_sales_upsert", target)
     t = _tables(spark, source_dir)
     table = f"{target}/daily_sales"
     orders_stream.stream_daily_sales_upsert(

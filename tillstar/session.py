@@ -15,6 +15,9 @@ WAREHOUSE_CONF = "spark.tillstar.warehouse.dir"
 # The cleaning rules compile to large generated methods; let the JVM compile
 # them instead of interpreting methods over its default 8 KB limit.
 JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+# Streams keep their de-duplication state on local disk, checkpointed incrementally,
+# instead of in executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -39,6 +42,8 @@ def local_session(
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
         .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
