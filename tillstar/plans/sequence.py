@@ -35,11 +35,16 @@ def sale_gaps(orders: DataFrame, dates: DataFrame) -> DataFrame:
     order = ["sale_time", *SALE_KEYS]
     grouped = sales.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
     led = global_lead(grouped, order, ["sale_time"], prefix="_following_")
-    repeats = led.select(
-        *order, F.col("sale_time").alias("next_sale_time"), (F.col("_n") - 1).alias("_n")
+    # Each distinct key gives its n - 1 repeats (next sale at the same instant)
+    # and its last copy (next sale at the following key), in one pass.
+    parts = F.explode(
+        F.array(
+            F.struct((F.col("_n") - 1).alias("_n"), F.col("sale_time").alias("next_sale_time")),
+            F.struct(F.lit(1).cast("bigint").alias("_n"), F.col("_following_sale_time").alias("next_sale_time")),
+        )
     )
-    lasts = led.select(*order, F.col("_following_sale_time").alias("next_sale_time"), F.lit(1).cast("bigint").alias("_n"))
-    rows = expand_counts(repeats.unionByName(lasts), "_n")
+    split = led.select(*order, parts.alias("_part")).select(*order, "_part._n", "_part.next_sale_time")
+    rows = expand_counts(split, "_n")
     gap = seconds_between(F.col("sale_time"), F.col("next_sale_time")).cast("bigint")
     return rows.select(*SALE_KEYS, "sale_time", "next_sale_time", gap.alias("gap_seconds"))
 
@@ -47,23 +52,26 @@ def sale_gaps(orders: DataFrame, dates: DataFrame) -> DataFrame:
 def avg_sale_gap_by_year(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Mean gap from each sale to the next, chronologically over all sales, per year text.
 
-    Sales sharing an instant have gaps of 0 except the last of them, whose gap
-    runs to the next distinct instant. So only distinct instants are ordered:
-    each carries its sale count and the year of its last sale (by the sale
-    keys, as in ``sale_gaps``). A gap across New Year counts in the earlier year.
+    Sales sharing an instant have gaps of 0 except the last of them (by the
+    sale keys, as in ``sale_gaps``), whose gap runs to the next distinct
+    instant. So sales are first collapsed to one row per (instant, year)
+    with its count and its last sale key; ordering those rows by instant,
+    key and year, each row's gap to the following row is 0 within an instant
+    and the real gap for the instant's last row. A gap across New Year counts
+    in the earlier year. The joined sales are read once.
     """
     sales = sales_with_instant(orders, dates, ["year"])
-    last_key = F.max(F.struct(*SALE_KEYS, "year"))
-    instants = sales.groupBy("sale_time").agg(last_key.getField("year").alias("_last_year"))
-    led = global_lead(instants, ["sale_time"], ["sale_time"], prefix="_following_")
+    groups = sales.groupBy("sale_time", "year").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct(*SALE_KEYS)).alias("_last_key")
+    )
+    led = global_lead(groups, ["sale_time", "_last_key", "year"], ["sale_time"], prefix="_following_")
     gap = seconds_between(F.col("sale_time"), F.col("_following_sale_time")).cast("double")
-    gap_sums = led.groupBy(F.col("_last_year").alias("year")).agg(
+    per_year = led.groupBy("year").agg(
+        F.sum("_n").alias("_n"),
         F.sum(gap).alias("_gap_sum"),
         F.max(F.col("_following_sale_time").isNull().cast("int")).alias("_holds_last"),
     )
-    counts = sales.groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
-    per_year = counts.join(gap_sums, "year", "left")
-    with_gap = F.col("_n") - F.coalesce(F.col("_holds_last"), F.lit(0))
+    with_gap = F.col("_n") - F.col("_holds_last")
     avg = F.coalesce(F.col("_gap_sum"), F.lit(0.0)) / with_gap
     out = per_year.filter(with_gap > 0).select("year", avg.alias("avg_gap_seconds"))
     return out.orderBy(F.col("avg_gap_seconds").desc_nulls_first())
