@@ -14,6 +14,7 @@ once its write committed and its progress record was written after it.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -148,31 +149,40 @@ def _counts_row(table: str, rows_in: int, rows_out: int) -> tuple:
 
 
 def refresh_warehouse(
-    spark: SparkSession, source_dir: str, target: str, resume: bool = False, jobs: list[str] | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    resume: bool = False,
+    jobs: list[str] | None = None,
+    parallel_jobs: int = 6,
 ) -> DataFrame:
     """Runs the six load jobs into ``target`` and reports rows in and out per table.
 
     ``resume=True`` keeps tables a stopped refresh of the same inputs already
     finished. ``jobs`` limits the run to some jobs (the report then covers
-    those plus any kept ones).
+    those plus any kept ones). Up to ``parallel_jobs`` tables load at once.
     """
     progress = f"{target}/_progress/{input_fingerprint(spark, source_dir)}"
     done: dict[str, tuple] = {}
     if resume and _exists(spark, progress):
         for row in spark.read.schema(COUNTS_SCHEMA).option("recursiveFileLookup", True).json(progress).collect():
             done[row.table_name] = tuple(row)
-    rows = []
-    for job in jobs or list(LOAD_JOBS):
+    def run(job: str) -> tuple:
         table = LOAD_JOBS[job].table
         if table in done:
-            rows.append(done[table])
-            continue
+            return done[table]
         rows_in, rows_out = write_counted(spark, source_dir, job, f"{target}/{table}")
         row = _counts_row(table, rows_in, rows_out)
         spark.createDataFrame([row], COUNTS_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{progress}/{table}"
         )
-        rows.append(row)
+        return row
+
+    # The load jobs are independent Spark jobs; submitting them together lets
+    # the small dimension loads run alongside the fact load.
+    selected = jobs or list(LOAD_JOBS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        rows = list(pool.map(run, selected))
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
