@@ -541,6 +541,14 @@ REPORT_SQL["rejected_rows"] = f"""
       UNION ALL SELECT 'dim_date_times', 'duplicate', (SELECT count(*) FROM dates_all) - (SELECT count(*) FROM dates)
     ) WHERE n > 0"""
 
+REPORT_SQL["build_star_schema"] = (
+    "SELECT 'primary' AS \"check\", table_name, column_name, key_value, row_count FROM ("
+    + REPORT_SQL["primary_key_violations"]
+    + ") UNION ALL SELECT 'foreign', 'orders_table', fk_column, key_value, row_count FROM ("
+    + REPORT_SQL["orphan_foreign_keys"]
+    + ")"
+)
+
 # Jobs whose results equal another statement's.
 REPORT_SQL["stream_clean_orders"] = REPORT_SQL["load_orders"]
 REPORT_SQL["stream_channel_volume"] = REPORT_SQL["volume_by_channel"]

@@ -7,6 +7,7 @@ bounded column carries a guard that fails the job with a clear message.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -162,8 +163,10 @@ def build_star(
     produced once. With ``fail_on_violation`` any violation raises.
     """
     spark = next(iter(cleaned.values())).sparkSession
-    for name, df in typed_star(cleaned).items():
-        df.write.mode(mode).parquet(f"{target}/{name}")
+    typed = typed_star(cleaned)
+    # Independent writes, submitted together so small tables overlap the fact.
+    with ThreadPoolExecutor(max_workers=len(typed)) as pool:
+        list(pool.map(lambda item: item[1].write.mode(mode).parquet(f"{target}/{item[0]}"), typed.items()))
     written = {name: spark.read.parquet(f"{target}/{name}") for name in TYPERS}
     violations = key_violations(written)
     if fail_on_violation and not violations.isEmpty():
