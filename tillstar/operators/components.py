@@ -49,12 +49,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = _undirected(edges).filter(F.col("src") > F.col("dst")).checkpoint()
+    current_size = current.count()
     for _ in range(max_rounds):
         after_large = _large_star(current).checkpoint()
         after_small = _small_star(after_large).checkpoint()
+        # Converged when a round reproduces the same edge set: no new edge and no edge lost.
         changed = after_small.join(current, ["src", "dst"], "left_anti").limit(1).count() > 0
-        shrunk = after_small.count() != current.count()
-        current = after_small
+        size = after_small.count()
+        current, shrunk, current_size = after_small, size != current_size, size
         if not changed and not shrunk:
             break
     else:

@@ -38,11 +38,12 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = Tru
     if not spread:
         return df
     try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().longValue()
+        if size < SPREAD_MIN_BYTES:
+            return df
         cores = spark.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().longValue()
     except Exception:
         # Sessions without a local context (remote clients) cannot count partitions.
         return df
-    worth_spreading = size >= SPREAD_MIN_BYTES and partitions < cores
-    return df.repartition(cores) if worth_spreading else df
+    return df.repartition(cores) if partitions < cores else df
