@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillstar.llm.tables import stored
+from tillstar.llm.tables import stored, with_window_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -33,20 +33,25 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def _shingles(words: str, make, size: int) -> Column:
-    """``make`` applied to every run of ``size`` words, or to all words of a shorter text."""
-    whole = F.when(F.size(words) > 0, F.array(make(F.col(words))))
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: make(F.slice(words, i, size)))
+def _shingles(words: str, size: int) -> Column:
+    """Every run of ``size`` words as text, or all words of a shorter text."""
+    whole = F.when(F.size(words) > 0, F.array(F.array_join(words, " ")))
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: F.array_join(F.slice(words, i, size), " ")
+    )
     return F.when(F.size(words) > size, runs).otherwise(whole)
 
 
-def _joined(words: Column) -> Column:
-    return F.array_join(words, " ")
+def _hashes(texts: DataFrame, id_col: str, size: int) -> DataFrame:
+    """The shingle hashes of rows with ``words``: ``id_col, h``."""
+    hashed = with_window_hashes(texts, "words", size, "runs")
+    whole = F.when(F.size("words") > 0, F.array(F.xxhash64("words")))
+    return hashed.select(id_col, F.explode(F.coalesce("runs", whole)).alias("h"))
 
 
-def item_sketches(items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The sketch of every item, from rows of ``item_id, shingle``: rows of ``item_id, h``."""
-    hashed = items.select("item_id", F.xxhash64("shingle").alias("h")).distinct()
+def item_sketches(items: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The sketch of every item, from rows of ``item_id, words``: rows of ``item_id, h``."""
+    hashed = _hashes(items, "item_id", shingle_words).distinct()
     sized = hashed.join(hashed.groupBy("item_id").agg(F.count("*").alias("size")), "item_id")
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("size")))
     length = F.floor(largest * (1 - threshold) + 1e-9) + 1
@@ -67,23 +72,17 @@ def find_leaks(
     """Pairs of a document and a benchmark item it contains: ``doc_id, item_id, containment``."""
     texts = docs.select(F.col(id_col).alias("doc_id"), "text").filter(F.col("doc_id").isNotNull())
     texts = texts.select("doc_id", _words(F.col("text")).alias("words"))
-    items = stored(
-        benchmark.filter(F.col("item_id").isNotNull())
-        .select("item_id", _words(F.col("text")).alias("words"))
-        .select("item_id", F.explode(_shingles("words", _joined, shingle_words)).alias("shingle"))
-        .distinct()
-    )
-    hashes = texts.select(
-        "doc_id", F.explode(_shingles("words", lambda w: F.xxhash64(_joined(w)), shingle_words)).alias("h")
-    )
+    tests = benchmark.filter(F.col("item_id").isNotNull()).select("item_id", _words(F.col("text")).alias("words"))
+    items = stored(tests.select("item_id", F.explode(_shingles("words", shingle_words)).alias("shingle")).distinct())
     candidates = stored(
-        hashes.join(stored(item_sketches(items, threshold)), "h")
+        _hashes(texts, "doc_id", shingle_words)
+        .join(stored(item_sketches(tests, threshold, shingle_words)), "h")
         .select("doc_id", "item_id")
         .distinct()
     )
     held = (
         texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.explode(F.array_distinct(_shingles("words", _joined, shingle_words))).alias("shingle"))
+        .select("doc_id", F.explode(F.array_distinct(_shingles("words", shingle_words))).alias("shingle"))
         .join(items, "shingle")
         .join(candidates, ["doc_id", "item_id"], "left_semi")
         .groupBy("doc_id", "item_id")

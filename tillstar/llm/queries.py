@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, sharding, text_rules, url_trust
+from tillstar.llm import (
+    byte_bpe,
+    decontamination,
+    passage_quality,
+    secrets,
+    sharding,
+    simhash,
+    text_rules,
+    toxicity,
+    url_trust,
+)
 from tillstar.llm.tables import read_table
 
 URL_RULES = [
@@ -16,6 +28,13 @@ URL_RULES = [
     url_trust.Rule("block", "com", "/de/"),
 ]
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
+
+def _remainder(parts: int) -> Column:
+    """A stable split of the documents into ``parts``, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +42,65 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_trust.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), _remainder(3) == 1
+    labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity.scores(spark, F.col("text"), toxicity.fit(docs, labels)).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the documents is held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), _remainder(5) == 0
+    labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = passage_quality.fit(docs, labels)
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), passage_quality.scores(spark, F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them.
+
+    ``tokenizer`` is a vocabulary file; by default byte_bpe_50k.json in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    bpe = byte_bpe.load_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = read_table(spark, folder, "documents").select(
+        "doc_id", byte_bpe.encode_text(spark, F.col("text"), bpe).alias("ids")
+    )
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        byte_bpe.ids_digest("ids").alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(spark, F.col("ids"), bpe), 256).alias("decoded_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per kind, all spans, and a digest of the spans found by pattern alone."""
+    found = read_table(spark, folder, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    plain = ("assign", "access", "hex")
+    return found.select(
+        "doc_id",
+        *[
+            F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            for kind in plain
+        ],
+        F.sha2(secrets.spans_text(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("found")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

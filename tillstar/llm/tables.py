@@ -35,3 +35,33 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_window_hashes(df: DataFrame, words: str, size: int, out: str) -> DataFrame:
+    """Adds the 64-bit hashes of every run of ``size`` words; null where a text has fewer.
+
+    Words are hashed once. Runs of 2, 4, 8, ... words combine two hashes of half
+    their length, and ``size`` is put together from these, so the work per word
+    grows with the logarithm of the run length.
+    """
+
+    def joined(left: str, right: str, shift: int) -> Column:
+        later = F.slice(right, F.lit(shift + 1), F.greatest(F.size(right) - shift, F.lit(0)))
+        return F.zip_with(left, later, lambda a, b: F.xxhash64(a, b))
+
+    kept = df.columns
+    df = df.withColumn("__run1", F.when(F.size(words) >= size, F.transform(words, lambda w: F.xxhash64(w))))
+    whole, length, width = None, 0, 1
+    while True:
+        if size & width:
+            if whole is None:
+                whole = f"__run{width}"
+            else:
+                df = df.withColumn(f"__sum{width}", joined(whole, f"__run{width}", length))
+                whole = f"__sum{width}"
+            length += width
+        if 2 * width > size:
+            break
+        df = df.withColumn(f"__run{2 * width}", joined(f"__run{width}", f"__run{width}", width))
+        width *= 2
+    return df.select(*[c for c in kept if c != out], F.slice(whole, F.lit(1), F.size(words) - (size - 1)).alias(out))

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.tables import BLANKS, split_words
+from tillstar.llm.tables import BLANKS, split_words, with_window_hashes
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
 # Frequent function words of English, French, German and Spanish.
@@ -45,10 +45,6 @@ LIMITS = (
 )
 
 
-def _length_without(text: Column, chars: str) -> Column:
-    return F.length(F.translate(text, chars, ""))
-
-
 def _covered_words(starts: Column) -> Column:
     """Words covered by the windows that begin at the given sorted positions."""
     none = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
@@ -77,22 +73,16 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("lines"),
     )
-    hashed = split.select(
+    hashed = with_window_hashes(split, "words", WINDOW, "windows").select(
         "id",
         F.size("words").alias("n_words"),
-        _length_without(text, BLANKS).alias("word_chars"),
-        (F.length(text) - _length_without(text, SYMBOLS)).alias("n_symbols"),
+        (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.size(F.filter("words", lambda w: w.isin(STOP_WORDS + [w.capitalize() for w in STOP_WORDS]))).alias("n_stop"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
-        F.when(
-            F.size("words") > WINDOW,
-            F.transform(
-                F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)),
-                lambda i: F.xxhash64(F.slice("words", i, WINDOW)),
-            ),
-        ).alias("windows"),
+        "windows",
     )
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     ordered = hashed.withColumn(
