@@ -37,6 +37,10 @@ def _remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def _of_kinds(spans: str, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every crawled page by url rules and host trust."""
     return url_trust.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
@@ -92,11 +96,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     plain = ("assign", "access", "hex")
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in plain
-        ],
-        F.sha2(secrets.spans_text(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
+        *[F.size(_of_kinds("found", kind)).cast("long").alias(f"n_{kind}") for kind in plain],
+        F.sha2(secrets.spans_text(_of_kinds("found", *plain)), 256).alias("base_sha256"),
         secrets.spans_text(F.col("found")).alias("spans"),
     )
 
