@@ -11,6 +11,7 @@ from tillstar.llm import (
     byte_bpe,
     decontamination,
     passage_quality,
+    repeats,
     secrets,
     sharding,
     simhash,
@@ -90,6 +91,27 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     )
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when repeated passages are removed, with a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    changed = repeats.without_repeats(docs).select(
+        "doc_id",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    whole = docs.select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256")
+    )
+    return whole.join(changed, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per kind, all spans, and a digest of the spans found by pattern alone."""
     found = read_table(spark, folder, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
