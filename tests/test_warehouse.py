@@ -51,6 +51,30 @@ def test_resume_after_stop_equals_one_uninterrupted_refresh(spark, small_dir, sc
         assert table_rows(spark, f"{stopped}/{table}") == table_rows(spark, f"{whole}/{table}")
 
 
+def test_records_of_an_earlier_refresh_do_not_vouch_for_a_stopped_one(spark, small_dir, scratch, monkeypatch):
+    target = tempfile.mkdtemp(dir=scratch)
+    warehouse.refresh_warehouse(spark, small_dir, target)
+    whole = {table: table_rows(spark, f"{target}/{table}") for table in TABLES}
+    write = warehouse.write_counted
+
+    def stop_at_orders(spark, source_dir, job, path, *mode):
+        if job == "load_orders":
+            # Made up for the test: the write leaves part of a table and stops.
+            spark.range(5).write.parquet(path)
+            raise RuntimeError("stopped")
+        return write(spark, source_dir, job, path, *mode)
+
+    monkeypatch.setattr(warehouse, "write_counted", stop_at_orders)
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.refresh_warehouse(spark, small_dir, target)
+    assert table_rows(spark, f"{target}/orders_table") == whole["orders_table"]
+    monkeypatch.setattr(warehouse, "write_counted", write)
+    counts = {r.table_name: r.rows_out for r in warehouse.refresh_warehouse(spark, small_dir, target, resume=True).collect()}
+    for table in TABLES:
+        assert table_rows(spark, f"{target}/{table}") == whole[table]
+        assert counts[table] == sum(whole[table].values())
+
+
 def test_resume_does_not_rewrite_finished_tables(spark, small_dir, scratch):
     target = tempfile.mkdtemp(dir=scratch)
     warehouse.refresh_warehouse(spark, small_dir, target, jobs=["load_users"])

@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_link).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Component label (smallest member id) of every node: ``node, component``.
 
     ``edges`` has columns ``src, dst`` of one orderable type. Nodes that appear
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     ensure_checkpoint_dir(edges.sparkSession)
     current = _undirected(edges).filter(F.col("src") > F.col("dst")).checkpoint()
     current_size = current.count()
-    for _ in range(max_rounds):
+    while True:
         after_large = _large_star(current).checkpoint()
         after_small = _small_star(after_large).checkpoint()
         # Converged when a round reproduces the same edge set: no new edge and no edge lost.
@@ -59,8 +59,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         current, shrunk, current_size = after_small, size != current_size, size
         if not changed and not shrunk:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     labelled = labels.unionByName(roots).distinct()

@@ -359,7 +359,7 @@ def monthly_sales_trend_by_store_type(spark: SparkSession, source_dir: str) -> D
 
 def product_demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
     t = _tables(spark, source_dir)
-    return analytics.product_demand_forecast(t.orders, t.dates, horizon)
+    return analytics.product_demand_forecast(t.orders, t.products, t.dates, horizon)
 
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:

@@ -5,15 +5,20 @@ table. The refresh runs all six and reports rows handed to cleaning and rows
 written, counted with ``DataFrame.observe`` during the write itself, so the
 data is read once.
 
-A refresh records each finished table in a progress folder keyed by a
-fingerprint of its inputs. Rerun with ``resume=True`` after a stop, it keeps
-the finished tables and rebuilds the rest; a table only counts as finished
-once its write committed and its progress record was written after it.
+Tables are written aside and take their place by a rename, so readers have
+the old table until the new one is complete. Replaced tables stay under
+``_replaced`` until someone removes them.
+
+Every refresh has a run folder with a record per table it has put in place.
+Called with ``resume=True`` after a stop, a refresh goes on with the latest run
+if that is unfinished: it keeps the tables recorded there and rebuilds the
+rest. Records of earlier runs count for nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -117,30 +122,51 @@ def write_counted(spark: SparkSession, source_dir: str, job: str, path: str, mod
     return int(seen.get["rows_in"] or 0), int(seen.get["rows_out"] or 0)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and a function that turns texts into its paths."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
+
+
+def replace_table(spark: SparkSession, source_dir: str, job: str, target: str) -> tuple[int, int]:
+    """Writes one load job's table aside, then puts it in place of ``target/<table>``; returns (rows in, rows out)."""
+    table, version = LOAD_JOBS[job].table, uuid.uuid4().hex
+    staged, path = f"{target}/_staged/{version}/{table}", f"{target}/{table}"
+    counts = write_counted(spark, source_dir, job, staged)
+    fs, to_path = _file_system(spark, target)
+    if fs.exists(to_path(path)):
+        replaced = to_path(f"{target}/_replaced/{version}")
+        fs.mkdirs(replaced)
+        _rename(fs, to_path(path), to_path(f"{target}/_replaced/{version}/{table}"))
+    _rename(fs, to_path(staged), to_path(path))
+    return counts
+
+
+def _rename(fs, old, new) -> None:
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {old} to {new}")
+
+
 def load_table(spark: SparkSession, source_dir: str, job: str, target: str, mode: str = REPLACE) -> DataFrame:
     """Runs one load job into ``target/<table>`` and returns the written table."""
     path = f"{target}/{LOAD_JOBS[job].table}"
-    write_counted(spark, source_dir, job, path, mode)
+    if mode == REPLACE:
+        replace_table(spark, source_dir, job, target)
+    else:
+        write_counted(spark, source_dir, job, path, mode)
     return spark.read.parquet(path)
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """A digest of the source files' paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in raw.RAW_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(raw.table_path(source_dir, name))
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
-            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _unfinished_run(spark: SparkSession, target: str) -> tuple[str | None, dict[str, tuple]]:
+    """The latest refresh of ``target`` if tables are still missing from it, with the records of those in place."""
+    fs, to_path = _file_system(spark, target)
+    runs = to_path(f"{target}/_runs")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(runs)) if fs.exists(runs) else []
+    if not names:
+        return None, {}
+    records = spark.read.schema(COUNTS_SCHEMA).option("recursiveFileLookup", True).json(f"{target}/_runs/{names[-1]}")
+    done = {row.table_name: tuple(row) for row in records.collect()}
+    return (names[-1], done) if len(done) < len(LOAD_JOBS) else (None, {})
 
 
 def _counts_row(table: str, rows_in: int, rows_out: int) -> tuple:
@@ -158,24 +184,21 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Runs the six load jobs into ``target`` and reports rows in and out per table.
 
-    ``resume=True`` keeps tables a stopped refresh of the same inputs already
-    finished. ``jobs`` limits the run to some jobs (the report then covers
-    those plus any kept ones). Up to ``parallel_jobs`` tables load at once.
+    ``resume=True`` finishes a refresh that stopped and keeps the tables it
+    had put in place. ``jobs`` limits the run to some jobs. Up to
+    ``parallel_jobs`` tables load at once.
     """
-    progress = f"{target}/_progress/{input_fingerprint(spark, source_dir)}"
-    done: dict[str, tuple] = {}
-    if resume and _exists(spark, progress):
-        for row in spark.read.schema(COUNTS_SCHEMA).option("recursiveFileLookup", True).json(progress).collect():
-            done[row.table_name] = tuple(row)
+    run_id, done = _unfinished_run(spark, target) if resume else (None, {})
+    records = f"{target}/_runs/{run_id or f'{time.time_ns():020d}-{uuid.uuid4().hex[:8]}'}"
+    fs, to_path = _file_system(spark, target)
+    fs.mkdirs(to_path(records))
+
     def run(job: str) -> tuple:
         table = LOAD_JOBS[job].table
         if table in done:
             return done[table]
-        rows_in, rows_out = write_counted(spark, source_dir, job, f"{target}/{table}")
-        row = _counts_row(table, rows_in, rows_out)
-        spark.createDataFrame([row], COUNTS_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            f"{progress}/{table}"
-        )
+        row = _counts_row(table, *replace_table(spark, source_dir, job, target))
+        spark.createDataFrame([row], COUNTS_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{records}/{table}")
         return row
 
     # The load jobs are independent Spark jobs; submitting them together lets
@@ -225,10 +248,10 @@ __all__ = [
     "LOAD_JOBS",
     "capture_store_records",
     "cleaned_table",
-    "input_fingerprint",
     "load_star_to_database",
     "load_table",
     "read_store_cache",
     "refresh_warehouse",
+    "replace_table",
     "write_counted",
 ]

@@ -99,7 +99,10 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(
-        s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch=")
+        s.getPath().getName()
+        for s in fs.listStatus(root)
+        if s.getPath().getName().startswith("batch=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
     return spark.read.parquet(f"{path}/{names[-1]}")
 
@@ -120,26 +123,17 @@ def stream_revenue_by_hour(
     dates: DataFrame,
     out_path: str,
     checkpoint: str,
-    lateness: str = "125 days",
     once: bool = True,
 ) -> None:
-    """Revenue per hour of sale time, updated as orders arrive.
+    """Revenue per hour of sale time, updated as orders arrive, however late.
 
-    The watermark on the sale instant admits orders up to ``lateness`` behind
-    the latest sale seen and lets the state of older hours be dropped. Each
-    batch writes the hours it changed; ``hourly_revenue`` reads the newest
-    value of every hour.
+    The state is one row per hour with sales, which the years of business
+    bound, so no hour is ever closed. Each batch writes the hours it changed;
+    ``hourly_revenue`` reads the newest value of every hour.
     """
     sales = with_amount(clean_order_stream(raw), products).join(with_instant(dates), "date_uuid")
-    # Watermarks need a zoned timestamp: read the wall-clock instant as UTC.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    event_time = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("sale_time")))
-    hourly = (
-        sales.withColumns({"_event_time": event_time, "hour_start": F.date_trunc("hour", "sale_time")})
-        .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 hour"), "hour_start")
-        .agg(F.sum(AMOUNT).alias("total_sales"), F.count(F.lit(1)).alias("order_count"))
-        .select("hour_start", "total_sales", "order_count")
+    hourly = sales.groupBy(F.date_trunc("hour", "sale_time").alias("hour_start")).agg(
+        F.sum(AMOUNT).alias("total_sales"), F.count(F.lit(1)).alias("order_count")
     )
     writer = hourly.writeStream.outputMode("update").foreachBatch(_overwrite_snapshot(out_path))
     _run(writer, checkpoint, once)
