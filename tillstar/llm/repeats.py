@@ -38,6 +38,8 @@ WINDOW = 200
 GRAM = 32
 # Windows per block in each refinement; the text common to a block must keep at least 128 bytes.
 BLOCKS = (64, 8, 1)
+# Bytes of text that a task examines at once.
+JOINED = 1 << 20
 
 ROW = "doc_id long, at int, first int, last int, weight int, core long, whole long"
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -76,29 +78,36 @@ def _block(long: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray
     return _paired(_paired(_windows(long, first), _windows(long, last)), places)
 
 
-def picked_suffixes(text: bytes) -> dict[str, np.ndarray]:
-    """The suffixes that the windows of a text pick, each with its run of windows ``first`` to ``last``."""
-    if len(text) < WINDOW:
+def picked_suffixes(joined: bytes, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """The suffixes that windows pick, each with its run of windows ``first`` to ``last``.
+
+    ``joined`` are texts one after the other and ``ends`` where they end;
+    windows lie within one text.
+    """
+    if len(joined) < WINDOW:
         return {k: np.zeros(0, np.int64) for k in ("at", "first", "last", "core", "whole")}
-    ids = identifiers(text)
+    ids = identifiers(joined)
     gram = ids[GRAM]
     # Smallest hash in the window, leftmost among equals: hash above, offset below.
     least, length, span = gram & ~_LOW | np.arange(len(gram), dtype=np.uint64), 1, WINDOW - GRAM + 1
     while 2 * length <= span:
         least = np.minimum(least[:-length], least[length:])
         length *= 2
-    least = np.minimum(least[: len(text) - WINDOW + 1], least[span - length :])
-    pick = (least & _LOW).astype(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], pick[1:] != pick[:-1])))
-    last = np.append(first[1:], len(pick)) - 1
-    at = pick[first]
+    windows = len(joined) - WINDOW + 1
+    least = np.minimum(least[:windows], least[span - length :][:windows])
+    text_end = np.repeat(ends, np.diff(ends, prepend=0))[:windows]
+    window = np.flatnonzero(np.arange(WINDOW, WINDOW + windows) <= text_end)
+    pick = (least[window] & _LOW).astype(np.int64)
+    begins = np.flatnonzero(np.diff(pick, prepend=-1))
+    at, first = pick[begins], window[begins]
+    last = window[np.append(begins[1:], len(pick))[: len(begins)] - 1]
     whole = _block(ids[128], at, first, last)
     return {"at": at, "first": first, "last": last, "core": gram[at].view(np.int64), "whole": whole.view(np.int64)}
 
 
-def cut_blocks(text: bytes, open_runs: np.ndarray, size: int) -> dict[str, np.ndarray]:
+def cut_blocks(joined: bytes, open_runs: np.ndarray, size: int) -> dict[str, np.ndarray]:
     """Cuts runs of windows, rows of ``at, first, last, weight``, into blocks of ``size`` counted from ``at``."""
-    long = identifiers(text)[128]
+    long = identifiers(joined)[128]
     at, first, last, weight = open_runs.T
     low, high = (at - last) // size, (at - first) // size
     n = high - low + 1
@@ -119,14 +128,32 @@ def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _joined(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, bytes, np.ndarray]]:
+    """Rows of a frame with their texts joined, about ``JOINED`` bytes at a time, and where the texts end."""
+    texts = [_encoded(t) for t in frame["text"]]
+    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+    part = ends // JOINED
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield frame.iloc[a:b], b"".join(texts[a:b]), ends[a:b] - (ends[a - 1] if a else 0)
+
+
+def _rows(frame: pd.DataFrame, ends: np.ndarray, found: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Found runs with their document's id and offsets within its text."""
+    doc = np.searchsorted(ends, found["first"], side="right")
+    start = np.concatenate(([0], ends))[doc]
+    local = {k: found[k] - start for k in ("at", "first", "last")}
+    return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[doc], "weight": 1, **found, **local})[_COLUMNS]
+
+
 def _pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for doc, text in zip(frame["doc_id"], frame["text"]):
-            found = picked_suffixes(_encoded(text))
-            if len(found["at"]):
-                yield pd.DataFrame({"doc_id": doc, "weight": 1, **found})[_COLUMNS]
+        for part, joined, ends in _joined(frame):
+            yield _rows(part, ends, picked_suffixes(joined, ends))
 
 
+_RUN = ["at", "first", "last", "weight"]
 _COLUMNS = ["doc_id", "at", "first", "last", "weight", "core", "whole"]
 
 
@@ -155,11 +182,14 @@ def repeated_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
         def cut(frames: Iterator[pd.DataFrame], size: int = size) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for doc, text, runs in zip(frame["doc_id"], frame["text"], frame["runs"]):
-                    table = np.array([[r["at"], r["first"], r["last"], r["weight"]] for r in runs], np.int64)
-                    yield pd.DataFrame({"doc_id": doc, **cut_blocks(_encoded(text), table, size)})[_COLUMNS]
-
-        runs = unsettled.groupBy("doc_id").agg(F.collect_set(F.struct("at", "first", "last", "weight")).alias("runs"))
+                for part, joined, ends in _joined(frame):
+                    table = np.stack([np.concatenate(part[c].tolist()) for c in _RUN], axis=1).astype(np.int64)
+                    start = np.repeat(np.concatenate(([0], ends[:-1])), [len(x) for x in part["at"]])
+                    table[:, :3] += start[:, None]
+                    yield _rows(part, ends, cut_blocks(joined, table, size))
+
+        runs = unsettled.groupBy("doc_id").agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
+        runs = runs.select("doc_id", *[F.col(f"runs.{c}").alias(c) for c in _RUN])
         rows = stored(texts.join(runs, "doc_id").mapInPandas(cut, ROW))
         more, unsettled = _settle(rows)
         found = found.unionByName(more)
