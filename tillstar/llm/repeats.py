@@ -163,7 +163,7 @@ def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     kinds = stored(rows.groupBy("core", "whole").agg(F.sum("weight").alias("n"), F.min(one).alias("one")))
     repeated = rows.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-    unsettled = kinds.join(mixed.filter("kinds > 1 and least = 1").select("core"), "core", "left_semi")
+    unsettled = kinds.join(stored(mixed.filter("kinds > 1 and least = 1").select("core")), "core", "left_semi")
     return (
         stored(repeated.select("doc_id", "first", "last")),
         stored(unsettled.select("one.*", F.least("n", F.lit(2)).cast("int").alias("weight"))),
@@ -175,7 +175,7 @@ def repeated_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     picked = stored(texts.mapInPandas(_pick, ROW))
     shared = picked.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
-    rows = stored(picked.join(shared, "core", "left_semi"))
+    rows = stored(picked.join(stored(shared), "core", "left_semi"))
     texts = stored(texts.join(stored(rows.select("doc_id").distinct()), "doc_id", "left_semi"))
     found, unsettled = _settle(rows)
     for size in BLOCKS:
