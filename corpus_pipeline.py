@@ -52,14 +52,15 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     variable TOKENIZER_DIR names.
     """
     bpe = byte_bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_text(spark, F.col("text"), bpe).alias("ids"))
-    return encoded.select(
+    # Written before it is decoded, so that an executor runs the workers of one step at a time.
+    encoded = stored(byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe))
+    return byte_bpe.decode_ids(encoded, bpe).select(
         "doc_id",
         "lang",
         "source",
         "ids",
         F.size("ids").alias("n_tokens"),
-        (byte_bpe.decode_ids(spark, F.col("ids"), bpe) == F.coalesce("text", F.lit(""))).alias("decodes_exactly"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_exactly"),
     )
 
 

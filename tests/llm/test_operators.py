@@ -150,11 +150,10 @@ def test_bpe_equals_the_tokenizers_library(spark):
     rng = random.Random(2)
     pieces = ["ab", "'s", " ", "  ", "\n", "é", "漢", "12", "$%", "<|endoftext|>", " ", "\x1c", "😀", "the", "'"]
     texts = ["".join(rng.choice(pieces) for _ in range(40)) for _ in range(500)] + ODD + ["ab" * 4000]
-    docs = frame(spark, texts).select("doc_id", byte_bpe.encode_text(spark, F.col("text"), bpe).alias("ids"))
-    rows = docs.select("doc_id", "ids", byte_bpe.decode_ids(spark, F.col("ids"), bpe).alias("back")).collect()
+    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(frame(spark, texts), bpe, out="fp"), bpe, ids="fp").collect()
     for r in rows:
         expected = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
-        assert r.ids == expected and r.back == (texts[r.doc_id] or "")
+        assert r.fp == expected and r.decoded == (texts[r.doc_id] or "")
 
 
 def test_repeated_bytes_match_brute_force(spark):

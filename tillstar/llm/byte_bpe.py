@@ -17,20 +17,24 @@ import heapq
 import json
 import struct
 from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 # How byte-level vocabularies split text into words before merging.
 WORD = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Fragments remembered with their tokens by each worker.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 LONG_WORD = 48
+# Rows that a worker encodes or decodes at once.
+ROWS = 256
 _NO_MERGE = 1 << 62
 
 
@@ -179,26 +183,41 @@ def load_tokenizer(path: str) -> ByteBpe:
         return ByteBpe(file.read())
 
 
-def encode_text(spark: SparkSession, text: Column, tokenizer: ByteBpe) -> Column:
-    """Token ids of a text column as an array of integers."""
-    shared = spark.sparkContext.broadcast(tokenizer)
+def _with_column(df: DataFrame, source: str, out: str, kind: DataType, make: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Adds a column made from ``source``, ``ROWS`` rows at a time, so that long texts never pile up in a worker."""
+    kept = [c for c in df.columns if c != out]
+    schema = StructType([*df.select(*kept).schema.fields, StructField(out, kind)])
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t).view(np.int32) for t in texts], dtype=object)
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                columns = [part.column(c) for c in kept] + [make(part.column(source))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, out])
 
-    return encode(text)
+    return df.mapInArrow(extend, schema)
 
 
-def decode_ids(spark: SparkSession, ids: Column, tokenizer: ByteBpe) -> Column:
-    """Text of a column of token ids; null ids give an empty text."""
-    shared = spark.sparkContext.broadcast(tokenizer)
+def encode_texts(df: DataFrame, tokenizer: ByteBpe, text: str = "text", out: str = "ids") -> DataFrame:
+    """Adds the token ids of a text column as an array of integers; a column named ``out`` is replaced."""
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(x) for x in batch], dtype=object)
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = [shared.value.encode(t) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
 
-    return decode(ids)
+    return _with_column(df, text, out, ArrayType(IntegerType()), encode)
+
+
+def decode_ids(df: DataFrame, tokenizer: ByteBpe, ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """Adds the text of a column of token ids; null ids give an empty text and a column named ``out`` is replaced."""
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def decode(batch: pa.Array) -> pa.Array:
+        return pa.array([shared.value.decode(None if x.values is None else x.values.to_numpy()) for x in batch], pa.string())
+
+    return _with_column(df, ids, out, StringType(), decode)
 
 
 @pandas_udf(StringType())

@@ -80,14 +80,12 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     folder that the environment variable TOKENIZER_DIR names.
     """
     bpe = byte_bpe.load_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = read_table(spark, folder, "documents").select(
-        "doc_id", byte_bpe.encode_text(spark, F.col("text"), bpe).alias("ids")
-    )
-    return encoded.select(
+    encoded = byte_bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), bpe).drop("text")
+    return byte_bpe.decode_ids(encoded, bpe).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         byte_bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(spark, F.col("ids"), bpe), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

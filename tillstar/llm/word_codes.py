@@ -7,7 +7,7 @@ from zlib import crc32
 
 import numpy as np
 
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 class WordCodes(dict):
