@@ -52,9 +52,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     variable TOKENIZER_DIR names.
     """
     bpe = byte_bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    # Written before it is decoded, so that an executor runs the workers of one step at a time.
-    encoded = stored(byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe))
-    return byte_bpe.decode_ids(encoded, bpe).select(
+    return byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), bpe, decoded="decoded").select(
         "doc_id",
         "lang",
         "source",

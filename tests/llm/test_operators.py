@@ -154,6 +154,22 @@ def test_bpe_equals_the_tokenizers_library(spark):
     for r in rows:
         expected = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.fp == expected and r.decoded == (texts[r.doc_id] or "")
+    both = byte_bpe.encode_texts(frame(spark, texts), bpe, out="fp", decoded="again", packed=True).collect()
+    ids = {r.doc_id: r.fp for r in rows}
+    assert len(both) == len(texts)
+    for r in both:
+        assert np.frombuffer(r.fp, "<u4").tolist() == ids[r.doc_id] and r.again == (texts[r.doc_id] or "")
+
+
+def test_bpe_gives_the_same_ids_in_any_grouping(spark, monkeypatch):
+    bpe = byte_bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [prose(i, 60) + "é" * i for i in range(60)]
+    alone = [bpe.encode(t).tolist() for t in texts]
+    for name, value in (("PIECES", 7), ("REMEMBERED", 20), ("LONG_WORD", 5), ("TOGETHER", 3)):
+        monkeypatch.setattr(byte_bpe, name, value)
+    bpe.clear()
+    ids, ends = bpe.encode_all(texts)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == alone
 
 
 def test_repeated_bytes_match_brute_force(spark):

@@ -80,11 +80,11 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     folder that the environment variable TOKENIZER_DIR names.
     """
     bpe = byte_bpe.load_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = byte_bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), bpe).drop("text")
-    return byte_bpe.decode_ids(encoded, bpe).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.encode_texts(docs, bpe, decoded="decoded", packed=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        byte_bpe.ids_digest("ids").alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
