@@ -57,12 +57,12 @@ def test_records_of_an_earlier_refresh_do_not_vouch_for_a_stopped_one(spark, sma
     whole = {table: table_rows(spark, f"{target}/{table}") for table in TABLES}
     write = warehouse.write_counted
 
-    def stop_at_orders(spark, source_dir, job, path, *mode):
+    def stop_at_orders(spark, source_dir, job, path, **options):
         if job == "load_orders":
             # Made up for the test: the write leaves part of a table and stops.
             spark.range(5).write.parquet(path)
             raise RuntimeError("stopped")
-        return write(spark, source_dir, job, path, *mode)
+        return write(spark, source_dir, job, path, **options)
 
     monkeypatch.setattr(warehouse, "write_counted", stop_at_orders)
     with pytest.raises(RuntimeError, match="stopped"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import rules
@@ -115,3 +115,42 @@ def weight_conversion_audit(raw_products: DataFrame) -> DataFrame:
     products = null_sentinels(raw_products.select("weight"), rules.NA_TOKENS)
     counts = products.groupBy("weight").agg(F.count(F.lit(1)).alias("product_count"))
     return counts.select("weight", normalize_weight_kg("weight").alias("weight_kg"), "product_count")
+
+
+# Values of two columns of one row that belong together.
+AGREEING = {
+    "user_country": [("United Kingdom", "GB"), ("Germany", "DE"), ("United States", "US")],
+    "store_continent": [("GB", "Europe"), ("DE", "Europe"), ("US", "America")],
+}
+
+
+def cross_field_agreement(users: DataFrame, stores: DataFrame, dates: DataFrame, review: str) -> DataFrame:
+    """Counts pairs of related values in one row and tells which agree; writes contradicting rows to ``review``.
+
+    Customer country is checked against country code, store country code
+    against continent, and the hour of a sale against its time period, where
+    the period that most rows of the hour carry is taken as right.
+    """
+    pair = ["check", "left_value", "right_value"]
+
+    def rows_of(check: str, table: DataFrame, left, right: str) -> DataFrame:
+        rows = table.select(
+            F.lit(check).alias("check"),
+            left.alias("left_value"),
+            F.col(right).alias("right_value"),
+            F.to_json(F.struct(*table.columns)).alias("record"),
+        )
+        return rows.filter(F.col("left_value").isNotNull() & F.col("right_value").isNotNull())
+
+    rows = (
+        rows_of("user_country", users, F.col("country"), "country_code")
+        .unionByName(rows_of("store_continent", stores, F.col("country_code"), "continent"))
+        .unionByName(rows_of("time_period", dates, F.substring("timestamp", 1, 2), "time_period"))
+    )
+    counts = rows.groupBy(*pair).agg(F.count(F.lit(1)).alias("row_count"))
+    most = F.max("row_count").over(Window.partitionBy("check", "left_value"))
+    listed = F.struct(*pair).isin([F.struct(*map(F.lit, (c, *p))) for c, known in AGREEING.items() for p in known])
+    agrees = F.when(F.col("check") == "time_period", F.col("row_count") == most).otherwise(listed)
+    judged = counts.withColumn("agrees", agrees)
+    rows.join(judged.filter(~F.col("agrees")), pair, "left_semi").write.mode("overwrite").parquet(review)
+    return judged

@@ -12,6 +12,8 @@ Sorting follows SQL: descending orders put nulls first, ascending last.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -266,9 +268,15 @@ def sales_share_by_store_type(orders: DataFrame, products: DataFrame, stores: Da
     """
     sales = join_stores(with_amount(orders, products), stores, ["store_type"])
     per_type = sales.groupBy("store_type").agg(F.sum(AMOUNT).cast("decimal(28,2)").alias("_sum"))
-    grand = F.sum("_sum").over(Window.partitionBy()).cast("decimal(28,2)")
-    share = F.round(F.try_divide(F.col("_sum") * F.lit(100), grand), 2).cast("decimal(10,2)")
-    out = per_type.select("store_type", rounded_even(F.col("_sum")).alias("total_sales"), share.alias("percentage"))
+    shared = per_type.withColumn("_all", F.sum("_sum").over(Window.partitionBy()).cast("decimal(28,2)"))
+    # Hundredths of a percent from whole cents, so that no earlier rounding can tip a half.
+    part, whole = (F.abs(F.col(c) * 100).cast("decimal(30,0)") for c in ("_sum", "_all"))
+    shared = shared.withColumns({"_part": part, "_whole": whole})
+    hundredths = F.expr("CASE WHEN _whole != 0 THEN (_part * 20000 + _whole) div (_whole * 2) END")
+    share = F.signum("_sum") * F.signum("_all") * hundredths / 100
+    out = shared.select(
+        "store_type", rounded_even(F.col("_sum")).alias("total_sales"), share.cast("decimal(10,2)").alias("percentage")
+    )
     return out.orderBy(F.col("total_sales").desc_nulls_first())
 
 
@@ -483,3 +491,98 @@ def card_length_profile(raw_orders: DataFrame) -> DataFrame:
     out = raw_orders.groupBy(digits).agg(F.count(F.lit(1)).alias("order_count"))
     in_range = F.when(F.col("digit_count").isNotNull(), F.col("digit_count").between(12, 19))
     return out.withColumn("in_range", in_range)
+
+
+# ---------------------------------------------------------------- cohorts, expiry and price bands
+
+
+def customer_cohort_retention(users: DataFrame, orders: DataFrame, dates: DataFrame) -> DataFrame:
+    """Customers of each join month who buy in each later month, up to the last month with sales.
+
+    Months in which nobody of a cohort buys are listed with 0 buyers. Sales in
+    or before a customer's join month do not count, and repeated orders change
+    nothing.
+    """
+    sold = (
+        orders.select("user_uuid", "date_uuid")
+        .join(with_sale_date(dates), "date_uuid")
+        .select("user_uuid", F.trunc("sale_date", "month").alias("sale_month"))
+        .distinct()
+    )
+    joined = (
+        users.filter(F.col("user_uuid").isNotNull() & F.col("join_date").isNotNull())
+        .groupBy("user_uuid")
+        .agg(F.trunc(F.min("join_date"), "month").alias("cohort_month"))
+    )
+    buyers = (
+        sold.join(joined, "user_uuid")
+        .filter(F.col("sale_month") > F.col("cohort_month"))
+        .groupBy("cohort_month", "sale_month")
+        .agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    cohorts = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cohorts = cohorts.withColumn("_last", sold.agg(F.max("sale_month")).scalar())
+    later = F.sequence(F.add_months("cohort_month", 1), F.col("_last"), F.expr("INTERVAL 1 MONTH"))
+    months = cohorts.filter(F.col("_last") > F.col("cohort_month")).select(
+        "cohort_month", "cohort_size", F.explode(later).alias("sale_month")
+    )
+    bought = F.coalesce("buyers", F.lit(0).cast("bigint"))
+    return months.join(buyers, ["cohort_month", "sale_month"], "left").select(
+        "cohort_month",
+        "sale_month",
+        "cohort_size",
+        bought.alias("buyers"),
+        (bought / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def card_expiry_exposure(orders: DataFrame, cards: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sales per card provider, and those made after the card's expiry month had ended."""
+    known = cards.filter(F.col("expiry_date").isNotNull()).select("card_number", "card_provider", "expiry_date")
+    sales = orders.select("card_number", "date_uuid").join(known, "card_number").join(with_sale_date(dates), "date_uuid")
+    expired = F.trunc("sale_date", "month") > F.trunc("expiry_date", "month")
+    return sales.groupBy("card_provider").agg(
+        F.count(F.lit(1)).alias("order_count"), F.count_if(expired).alias("expired_order_count")
+    )
+
+
+def product_price_bands(orders: DataFrame, products: DataFrame, edges: tuple[int | str, ...] = (5, 10, 20, 50, 100)) -> DataFrame:
+    """Revenue and units per product category and price band, products without sales included.
+
+    A band runs from one of the ascending ``edges`` up to but not including the
+    next; the first and last are open, with a null edge. Orders are summed per
+    product code before they meet the catalogue, so a bestseller is one row.
+    """
+    units = orders.groupBy("product_code").agg(F.sum("product_quantity").alias("_units"))
+    prices = [F.lit(str(e)).cast("decimal(12,2)") for e in edges]
+    price = F.col("product_price")
+    below, above = (F.array(*found).cast("array<decimal(12,2)>") for found in (
+        [F.when(price >= e, e) for e in prices], [F.when(price < e, e) for e in prices]
+    ))
+    priced = products.filter(price.isNotNull()).select(
+        "product_code",
+        "category",
+        price,
+        F.array_max(below).alias("price_from"),
+        F.array_min(above).alias("price_to"),
+    )
+    return priced.join(units, "product_code", "left").groupBy("category", "price_from", "price_to").agg(
+        F.coalesce(F.sum(line_amount("_units", price)), F.lit(0)).cast("decimal(38,2)").alias("total_sales"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+    )
+
+
+# The text columns that a report can have besides its numbers.
+LABELS = ["year", "month", "country_code", "locality", "store_type", "location"]
+
+
+def report_values(reports: dict[str, DataFrame]) -> DataFrame:
+    """Several reports as one table: a row per report row and numeric column, with its labels and value."""
+    parts = []
+    for name, report in reports.items():
+        measures = [c for c in report.columns if c not in LABELS]
+        labels = [(F.col(c) if c in report.columns else F.lit(None)).cast("string").alias(c) for c in LABELS]
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        rows = report.select(F.lit(name).alias("report"), *labels, F.explode(values).alias("_v"))
+        parts.append(rows.select("report", "_v.measure", *LABELS, "_v.value"))
+    return reduce(DataFrame.unionByName, parts)

@@ -44,6 +44,11 @@ class RetailTables:
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw(raw.ORDERS))
 
+    @property
+    def order_rows(self) -> DataFrame:
+        """Cleaned orders that may repeat, for results that repeats cannot change; saves a shuffle of the fact."""
+        return cleaning.clean_order_rows(self.raw(raw.ORDERS))
+
     @cached_property
     def dates(self) -> DataFrame:
         """Cleaned date records with their parsed instant (see ``cleaning.timed_dates``)."""
@@ -104,6 +109,10 @@ class WarehouseTables(RetailTables):
     def orders(self) -> DataFrame:
         return self._table("orders")
 
+    @property
+    def order_rows(self) -> DataFrame:
+        return self.orders
+
     @cached_property
     def dates(self) -> DataFrame:
         return self._table("dates")

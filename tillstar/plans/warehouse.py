@@ -90,7 +90,14 @@ def cleaned_table(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     return cleaning.finish(staged, spec.columns, spec.dedup)
 
 
-def write_counted(spark: SparkSession, source_dir: str, job: str, path: str, mode: str = REPLACE) -> tuple[int, int]:
+def write_counted(
+    spark: SparkSession,
+    source_dir: str,
+    job: str,
+    path: str,
+    mode: str = REPLACE,
+    records: DataFrame | None = None,
+) -> tuple[int, int]:
     """Writes one load job's table to ``path``; returns (rows in, rows out) seen during the write.
 
     Both counts are observed in the final stage, next to the write, where
@@ -99,10 +106,12 @@ def write_counted(spark: SparkSession, source_dir: str, job: str, path: str, mod
     removed records travel through the same aggregation: each group carries
     how many records it holds, so records in and rows out are both sums over
     the aggregated rows.
+
+    ``records`` is the source table where it does not come from ``source_dir``.
     """
     spec = LOAD_JOBS[job]
     seen = Observation(f"{job}_counts")
-    staged = spec.stage(raw.read_raw(spark, source_dir, spec.source))
+    staged = spec.stage(raw.read_raw(spark, source_dir, spec.source) if records is None else records)
     kept = F.col(cleaning.REASON).isNull()
     if spec.dedup:
         groups = staged.groupBy(cleaning.REASON, *spec.columns).agg(
@@ -128,11 +137,13 @@ def _file_system(spark: SparkSession, path: str):
     return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
 
 
-def replace_table(spark: SparkSession, source_dir: str, job: str, target: str) -> tuple[int, int]:
+def replace_table(
+    spark: SparkSession, source_dir: str, job: str, target: str, records: DataFrame | None = None
+) -> tuple[int, int]:
     """Writes one load job's table aside, then puts it in place of ``target/<table>``; returns (rows in, rows out)."""
     table, version = LOAD_JOBS[job].table, uuid.uuid4().hex
     staged, path = f"{target}/_staged/{version}/{table}", f"{target}/{table}"
-    counts = write_counted(spark, source_dir, job, staged)
+    counts = write_counted(spark, source_dir, job, staged, records=records)
     fs, to_path = _file_system(spark, target)
     if fs.exists(to_path(path)):
         replaced = to_path(f"{target}/_replaced/{version}")
@@ -147,13 +158,24 @@ def _rename(fs, old, new) -> None:
         raise OSError(f"could not move {old} to {new}")
 
 
-def load_table(spark: SparkSession, source_dir: str, job: str, target: str, mode: str = REPLACE) -> DataFrame:
-    """Runs one load job into ``target/<table>`` and returns the written table."""
+def load_table(
+    spark: SparkSession,
+    source_dir: str,
+    job: str,
+    target: str,
+    mode: str = REPLACE,
+    records: DataFrame | None = None,
+) -> DataFrame:
+    """Runs one load job into ``target/<table>`` and returns the written table.
+
+    ``records`` is the source table where it was read from another form, such
+    as CSV or JSON files.
+    """
     path = f"{target}/{LOAD_JOBS[job].table}"
     if mode == REPLACE:
-        replace_table(spark, source_dir, job, target)
+        replace_table(spark, source_dir, job, target, records)
     else:
-        write_counted(spark, source_dir, job, path, mode)
+        write_counted(spark, source_dir, job, path, mode, records)
     return spark.read.parquet(path)
 
 
@@ -227,6 +249,27 @@ def read_store_cache(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def load_stores_from_api(
+    spark: SparkSession, source_dir: str, responses: DataFrame, target: str, reuse_cache: bool = False
+) -> DataFrame:
+    """Saves the API's store records as a CSV cache and loads the store dimension from that cache.
+
+    ``responses`` come from ``store_api.fetch_store_responses`` or a log of
+    them. With ``reuse_cache`` an existing complete cache is loaded and the
+    responses are not read, so nothing is fetched.
+    """
+    cache = f"{target}/store_details_csv"
+    fs, to_path = _file_system(spark, target)
+    if not (reuse_cache and fs.exists(to_path(f"{cache}/_SUCCESS"))):
+        capture_store_records(responses, cache)
+    cached = read_store_cache(spark, cache).select(
+        "store_number",
+        F.lit(store_api.OK).alias("status_code"),
+        F.to_json(F.struct(*store_api.STORE_FIELDS)).alias("body"),
+    )
+    return load_table(spark, source_dir, "load_store_details", target, records=cached)
+
+
 def load_star_to_database(
     spark: SparkSession,
     source_dir: str,
@@ -249,6 +292,7 @@ __all__ = [
     "capture_store_records",
     "cleaned_table",
     "load_star_to_database",
+    "load_stores_from_api",
     "load_table",
     "read_store_cache",
     "refresh_warehouse",
