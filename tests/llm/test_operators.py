@@ -71,6 +71,16 @@ def test_url_rules_and_trust(spark):
     assert url_trust.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_with_both_kinds_of_pages_stay_allowed(spark):
+    rules = [url_trust.Rule("allow", "org"), url_trust.Rule("allow", "com", "/a/"), url_trust.Rule("block", "com", "/b/")]
+    urls = [f"http://good.org/{i}" for i in range(30)]
+    urls += [f"http://{place}/{i}" for place in ("mixed.com/a", "mixed.com/b", "bad.com/b") for i in range(4)]
+    urls += ["http://mixed.com/c", "http://bad.com/c"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.host: (r.verdict, r.distrust) for r in url_trust.judge_urls(pages, rules).filter("rule is null").collect()}
+    assert found == {"mixed.com": ("allow", 0.5), "bad.com": ("block", 1.0)}
+
+
 def labelled(spark, texts, labels):
     return frame(spark, texts), spark.createDataFrame(list(enumerate(labels)), "doc_id long, label int")
 

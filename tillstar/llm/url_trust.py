@@ -1,10 +1,11 @@
 """URL filter: rules by host and path, and link-graph trust for the hosts no rule covers.
 
 Hosts that allow rules cover are trusted seeds, hosts that block rules cover
-are distrusted seeds, each in proportion to the pages covered. Trust is a
-personalised PageRank along the host edges; distrust runs against them, since
-a host that links to blocked hosts is suspect itself. A host is blocked when
-distrust makes up at least ``threshold`` of what reaches it.
+are distrusted seeds. Every covered page weighs the same, whichever rule covers it.
+Trust is a personalised PageRank along the host edges; distrust runs against
+them, since a host that links to blocked hosts is suspect itself. A host is
+blocked when distrust makes up at least ``threshold`` of what reaches it. That
+is well above one half, so that hosts with both kinds of pages stay allowed.
 
 Host edges are the absolute links in the pages' HTML, counted per pair of
 hosts, and the tie between a host and its parent domain in both directions,
@@ -26,7 +27,7 @@ from tillstar.llm.tables import stored
 
 DAMPING = 0.7
 STEPS = 16
-THRESHOLD = 0.5
+THRESHOLD = 0.75
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -105,7 +106,7 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps:
 
     ``edges`` has ``kind, src, dst, weight`` and ``seeds`` has ``kind, host,
     score``; kinds spread side by side in one pass. What reaches a node without
-    edges stays there, which only scales the scores of a kind. After ``steps``
+    edges stays there. After ``steps``
     steps less than ``damping ** steps`` of the mass is still under way.
     """
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
@@ -134,13 +135,11 @@ def host_distrust(matched: DataFrame, damping: float = DAMPING, steps: int = STE
     forward = stored(host_edges(matched))
     backward = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     edges = forward.withColumn("kind", F.lit("allow")).unionByName(backward.withColumn("kind", F.lit("block")))
-    covered = (
+    seeds = (
         matched.filter(F.col("rule_verdict").isNotNull())
         .groupBy(F.col("rule_verdict").alias("kind"), "host")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.count("*").cast("double").alias("score"))
     )
-    totals = covered.groupBy("kind").agg(F.sum("pages").alias("total"))
-    seeds = covered.join(totals, "kind").select("kind", "host", (F.col("pages") / F.col("total")).alias("score"))
     of = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)) for k in ("allow", "block")}
     return (
         spread(edges, seeds, damping, steps)
