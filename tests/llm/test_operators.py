@@ -81,6 +81,15 @@ def test_hosts_with_both_kinds_of_pages_stay_allowed(spark):
     assert found == {"mixed.com": ("allow", 0.5), "bad.com": ("block", 1.0)}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    link = '<a href="http://h{}.com/">t</a>'
+    pages = spark.createDataFrame(
+        [(i, f"http://h{i}.com/", link.format(i - 1) if i else "") for i in range(23)], "page_id long, url string, html string"
+    )
+    rows = url_trust.judge_urls(pages, [url_trust.Rule("block", "h0.com")]).collect()
+    assert len(rows) == 23 and {(r.verdict, r.distrust) for r in rows if r.page_id} == {("block", 1.0)}
+
+
 def labelled(spark, texts, labels):
     return frame(spark, texts), spark.createDataFrame(list(enumerate(labels)), "doc_id long, label int")
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import stored
 
 DAMPING = 0.7
-STEPS = 16
+TOLERANCE = 1e-3
 THRESHOLD = 0.75
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
@@ -101,33 +101,44 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of every node that the seeds reach: ``kind, host, score``.
 
     ``edges`` has ``kind, src, dst, weight`` and ``seeds`` has ``kind, host,
     score``; kinds spread side by side in one pass. What reaches a node without
-    edges stays there. After ``steps``
-    steps less than ``damping ** steps`` of the mass is still under way.
+    edges stays there. Steps go on until the last one added at most
+    ``tolerance`` of its score to every node. The measure is relative because
+    far nodes have tiny scores; a node reached for the first time owes its
+    whole score to the last step, so none is left out.
     """
     out = edges.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
     shares = stored(
         edges.join(out, ["kind", "src"]).select("kind", "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
     )
-    start = stored(seeds.withColumn("score", (1 - damping) * F.col("score")))
-    scores = start
-    for step in range(1, steps + 1):
-        moved = (
-            scores.withColumnRenamed("host", "src")
-            .join(shares, ["kind", "src"])
-            .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        )
-        scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = stored(scores)
-    return scores
-
-
-def host_distrust(matched: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+    start = stored(seeds.select("kind", "host", ((1 - damping) * F.col("score")).alias("score"), F.lit(0.0).alias("added")))
+    scores = start.withColumn("added", F.col("score"))
+    while not scores.filter(F.col("added") > tolerance * F.col("score")).isEmpty():
+        for _ in range(4):
+            moved = (
+                scores.withColumnRenamed("host", "src")
+                .join(shares, ["kind", "src"])
+                .select(
+                    "kind",
+                    F.col("dst").alias("host"),
+                    (F.col("score") * F.col("share")).alias("score"),
+                    (F.col("added") * F.col("share")).alias("added"),
+                )
+            )
+            scores = (
+                moved.unionByName(start)
+                .groupBy("kind", "host")
+                .agg(F.sum("score").alias("score"), F.sum("added").alias("added"))
+            )
+        scores = stored(scores)
+    return scores.drop("added")
+
+
+def host_distrust(matched: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Share of distrust in what reaches each host: ``host, distrust``.
 
     ``matched`` has ``host, html, rule_verdict`` per page.
@@ -142,20 +153,24 @@ def host_distrust(matched: DataFrame, damping: float = DAMPING, steps: int = STE
     )
     of = {k: F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)) for k in ("allow", "block")}
     return (
-        spread(edges, seeds, damping, steps)
+        spread(edges, seeds, damping, tolerance)
         .groupBy("host")
         .agg((of["block"] / (of["allow"] + of["block"])).alias("distrust"))
     )
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[Rule], threshold: float = THRESHOLD, damping: float = DAMPING, steps: int = STEPS
+    pages: DataFrame,
+    rules: list[Rule],
+    threshold: float = THRESHOLD,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Verdict per page: ``page_id, host, path, rule, verdict, distrust``."""
     host, path = split_url(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     matched = match_rules(parsed, rules)
-    distrust = stored(host_distrust(matched, damping, steps))
+    distrust = stored(host_distrust(matched, damping, tolerance))
     by_method = F.when(F.col("distrust") >= threshold, "block").otherwise("allow")
     return matched.join(distrust, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", by_method).alias("verdict"), "distrust"
