@@ -106,6 +106,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert docs.limit(1).select(toxicity.scores(spark, F.col("text"), untrained)).first()[0] == 0.5
 
 
+def test_toxicity_learns_rare_words():
+    rare = [f"zorg{a}{b}" for a in "aeio" for b in "bdfgklmn"]
+    texts = [prose(i, 60) + " " + " ".join(random.Random(i).sample(rare, 3) if i % 4 == 0 else []) for i in range(600)]
+    codes = toxicity.WordCodes(toxicity.word_hash)
+    found = [np.unique(toxicity.features(t, codes)) for t in texts]
+    model = toxicity.train([(f, int(i % 4 == 0)) for i, f in enumerate(found[:400])])
+    weights = np.zeros(1 << toxicity.BITS)
+    weights[model.features] = model.weights
+    hit = [toxicity.score_features(f, model.bias, weights) >= 0.7 for f in found[400:]]
+    assert np.mean(hit[::4]) > 0.8 and sum(hit) == sum(hit[::4])
+
+
 def test_quality_finds_the_bad_passage(spark):
     junk = " ".join("$$$ ### | 000" for _ in range(40))
     texts = [prose(i, 150) + (" " + junk if i % 3 == 0 else "") + " " + prose(i + 900, 100) for i in range(300)]

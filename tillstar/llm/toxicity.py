@@ -34,13 +34,18 @@ _SKIP = np.uint64(0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Rates:
-    """Settings of FTRL-proximal: learning rate, its offset, the L1 and L2 penalties, passes over the sample."""
+    """Settings of FTRL-proximal: learning rate, its offset, the L1 and L2 penalties, passes over the sample.
 
-    alpha: float = 1.0
+    The penalty is about twice the number of passes: what occurs in one or two
+    texts gets no weight, and the high learning rate gives rare telling words a
+    large one.
+    """
+
+    alpha: float = 30.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 15.0
     l2: float = 1.0
-    passes: int = 4
+    passes: int = 8
 
 
 @dataclass(frozen=True)
