@@ -237,17 +237,21 @@ def test_secret_spans_and_redaction(spark):
 
 
 def test_leaks_need_most_of_an_item(spark):
-    items = [prose(500 + i, 30) for i in range(5)] + [None, "too short", ""]
+    items = [prose(500 + i, 30) for i in range(5)] + [None, "too short", "", "Lone", "a run of four"]
     half = " ".join(items[1].split()[:15])
     changed = items[2].split()
     changed[0], changed[-1] = "other", "words"
     texts = [
         prose(1, 3000) + "\n" + items[0].upper() + ". " + prose(2, 3000), prose(3, 50) + half,
         prose(4, 20) + " " + " ".join(changed) + " " + prose(5, 20), "too short", prose(6, 40) + " too short", *ODD,
+        "lone", prose(7, 9) + " lone " + prose(8, 9), "here a run, of four words", "a run of",
     ]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = {(r.doc_id, r.item_id): r.containment for r in decontamination.find_leaks(frame(spark, texts), benchmark).collect()}
-    assert set(rows) == {(0, 0), (2, 2), (3, 6)} and rows[0, 0] == 1 and 0.8 <= rows[2, 2] < 1
+    end = len(texts) - 4
+    short = {(3, 6), (4, 6), (end, 8), (end + 1, 8), (end + 2, 9)}
+    assert set(rows) == {(0, 0), (2, 2)} | short and all(rows[pair] == 1 for pair in short)
+    assert rows[0, 0] == 1 and 0.8 <= rows[2, 2] < 1
 
 
 def test_text_measures_match_brute_force(spark):
