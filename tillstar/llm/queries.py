@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm import (
     byte_bpe,
+    clusters,
     decontamination,
+    exact_copies,
+    lexical_search,
     passage_quality,
     repeats,
     secrets,
@@ -19,7 +22,7 @@ from tillstar.llm import (
     toxicity,
     url_trust,
 )
-from tillstar.llm.tables import read_table
+from tillstar.llm.tables import read_table, stored
 
 URL_RULES = [
     url_trust.Rule("allow", "org"),
@@ -136,3 +139,29 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard that stores each document."""
     docs = read_table(spark, folder, "documents").select("doc_id")
     return sharding.place_rows(docs, F.col("doc_id"), SHARDS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of its cluster and of all clusters."""
+    assigned, centroids = clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+    assigned = stored(assigned)
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = Window.partitionBy()
+    digests = spark.createDataFrame(
+        [(c, clusters.centroid_digest(point)) for c, point in enumerate(centroids)], "cluster int, centroid_sha256 string"
+    )
+    # One row per cluster.
+    measures = spread.withColumn("inertia", F.sum("cluster_inertia").over(total)).join(F.broadcast(digests), "cluster")
+    return assigned.join(F.broadcast(measures), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best matching documents for every benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the copy of it that stays."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))
