@@ -16,8 +16,12 @@ from tillstar.plans.tables import RetailTables
 TABLES = ["dim_users", "dim_card_details", "dim_store_details", "dim_products", "orders_table", "dim_date_times"]
 
 
-def table_rows(spark, path):
-    return normalise(spark.read.parquet(path).collect())
+def table_rows(spark, target, table):
+    return normalise(warehouse.read_table(spark, target, table).collect())
+
+
+def all_rows(spark, target):
+    return {table: table_rows(spark, target, table) for table in TABLES}
 
 
 def test_refresh_counts_rows_in_and_out(spark, small_dir, scratch):
@@ -26,7 +30,7 @@ def test_refresh_counts_rows_in_and_out(spark, small_dir, scratch):
     assert sorted(counts) == sorted(TABLES)
     cleaned = RetailTables(spark, small_dir).cleaned()
     for table in TABLES:
-        written = spark.read.parquet(f"{target}/{table}")
+        written = warehouse.read_table(spark, target, table)
         assert counts[table].rows_out == written.count() == cleaned[table].count()
         r = counts[table]
         assert r.lost_percent == pytest.approx(100.0 * (r.rows_in - r.rows_out) / r.rows_in)
@@ -42,46 +46,46 @@ def test_resume_after_stop_equals_one_uninterrupted_refresh(spark, small_dir, sc
 
     stopped = tempfile.mkdtemp(dir=scratch)
     warehouse.refresh_warehouse(spark, small_dir, stopped, jobs=["load_users", "load_card_details", "load_store_details"])
-    # Made up for the test: a products table left half-written by the stopped run.
-    spark.createDataFrame([("partial",)], "product_name string").write.mode("overwrite").parquet(f"{stopped}/dim_products")
+    # Made up for the test: products left half-written by the stopped run.
+    spark.createDataFrame([("partial",)], "product_name string").write.parquet(f"{stopped}/dim_products/partial")
+    with pytest.raises(ValueError, match="no table"):
+        warehouse.read_table(spark, stopped, "dim_users")
     resumed_counts = normalise(warehouse.refresh_warehouse(spark, small_dir, stopped, resume=True).collect())
 
     assert resumed_counts == expected_counts
-    for table in TABLES:
-        assert table_rows(spark, f"{stopped}/{table}") == table_rows(spark, f"{whole}/{table}")
+    assert all_rows(spark, stopped) == all_rows(spark, whole)
 
 
-def test_records_of_an_earlier_refresh_do_not_vouch_for_a_stopped_one(spark, small_dir, scratch, monkeypatch):
+def test_notes_of_an_earlier_refresh_do_not_vouch_for_a_stopped_one(spark, small_dir, scratch, monkeypatch):
     target = tempfile.mkdtemp(dir=scratch)
     warehouse.refresh_warehouse(spark, small_dir, target)
-    whole = {table: table_rows(spark, f"{target}/{table}") for table in TABLES}
+    whole = all_rows(spark, target)
     write = warehouse.write_counted
 
-    def stop_at_orders(spark, source_dir, job, path, **options):
+    def stop_at_orders(records, job, path):
         if job == "load_orders":
             # Made up for the test: the write leaves part of a table and stops.
             spark.range(5).write.parquet(path)
             raise RuntimeError("stopped")
-        return write(spark, source_dir, job, path, **options)
+        return write(records, job, path)
 
     monkeypatch.setattr(warehouse, "write_counted", stop_at_orders)
     with pytest.raises(RuntimeError, match="stopped"):
         warehouse.refresh_warehouse(spark, small_dir, target)
-    assert table_rows(spark, f"{target}/orders_table") == whole["orders_table"]
+    assert all_rows(spark, target) == whole
     monkeypatch.setattr(warehouse, "write_counted", write)
     counts = {r.table_name: r.rows_out for r in warehouse.refresh_warehouse(spark, small_dir, target, resume=True).collect()}
-    for table in TABLES:
-        assert table_rows(spark, f"{target}/{table}") == whole[table]
-        assert counts[table] == sum(whole[table].values())
+    assert all_rows(spark, target) == whole
+    assert counts == {table: sum(whole[table].values()) for table in TABLES}
 
 
-def test_resume_does_not_rewrite_finished_tables(spark, small_dir, scratch):
+def test_resume_does_not_load_finished_tables_again(spark, small_dir, scratch, monkeypatch):
     target = tempfile.mkdtemp(dir=scratch)
     warehouse.refresh_warehouse(spark, small_dir, target, jobs=["load_users"])
-    marker = f"{target}/dim_users/_SUCCESS"
-    before = os.path.getmtime(marker)
+    written, write = [], warehouse.write_counted
+    monkeypatch.setattr(warehouse, "write_counted", lambda records, job, path: written.append(job) or write(records, job, path))
     warehouse.refresh_warehouse(spark, small_dir, target, resume=True)
-    assert os.path.getmtime(marker) == before
+    assert sorted(written) == sorted(set(warehouse.LOAD_JOBS) - {"load_users"})
 
 
 def test_quarantine_accounts_for_every_record(spark, small_dir, scratch):

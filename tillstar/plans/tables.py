@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import cleaning
+from tillstar.plans import cleaning, warehouse
 from tillstar.sources import raw
 
 
@@ -87,7 +87,7 @@ class WarehouseTables(RetailTables):
         super().__init__(spark, warehouse_dir)
 
     def _table(self, key: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.source_dir.rstrip('/')}/{self.NAMES[key]}")
+        return warehouse.read_table(self.spark, self.source_dir.rstrip("/"), self.NAMES[key])
 
     @cached_property
     def users(self) -> DataFrame:
