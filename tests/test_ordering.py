@@ -2,43 +2,53 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tillstar.operators.ordering import expand_counts, global_lead, global_row_number, prefix_max_before
+from pyspark.sql import functions as F
 
-keys = st.lists(st.tuples(st.integers(0, 30), st.one_of(st.none(), st.integers(-5, 5))), min_size=0, max_size=60)
+from tillstar.operators.ordering import (
+    expand_counts,
+    global_lead,
+    global_row_number,
+    hour_bucket,
+    number_bucket,
+    prefix_max_before,
+)
+
+keys = st.lists(st.tuples(st.integers(-30, 30), st.one_of(st.none(), st.integers(-5, 5))), min_size=0, max_size=60)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=keys, parts=st.integers(1, 5))
-def test_global_lead_matches_sorted_list(spark, rows, parts):
+@given(rows=keys, width=st.sampled_from([1, 7, 1000]))
+def test_global_lead_matches_sorted_list(spark, rows, width):
     data = [(i, k, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "id long, k long, v long")
-    got = {r.id: r.next_v for r in global_lead(df, ["k", "id"], ["v"], num_partitions=parts).collect()}
+    got = {r.id: r.next_v for r in global_lead(df, ["k", "id"], ["v"], number_bucket("k", width)).collect()}
     ordered = sorted(data, key=lambda r: (r[1], r[0]))
     expected = {r[0]: (ordered[i + 1][2] if i + 1 < len(ordered) else None) for i, r in enumerate(ordered)}
     assert got == expected
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=keys, parts=st.integers(1, 5))
-def test_global_row_number_is_dense_in_order(spark, rows, parts):
+@given(rows=keys, width=st.sampled_from([1, 7, 1000]))
+def test_global_row_number_is_dense_in_order(spark, rows, width):
     data = [(i, k) for i, (k, _) in enumerate(rows)]
     df = spark.createDataFrame(data, "id long, k long")
-    got = {r.id: r.row_number for r in global_row_number(df, ["k", "id"], num_partitions=parts).collect()}
+    got = {r.id: r.row_number for r in global_row_number(df, ["k", "id"], number_bucket("k", width)).collect()}
     ordered = sorted(data, key=lambda r: (r[1], r[0]))
     assert got == {r[0]: i for i, r in enumerate(ordered)}
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=keys, parts=st.integers(1, 5))
-def test_prefix_max_of_strictly_earlier_rows(spark, rows, parts):
+@given(rows=keys, width=st.sampled_from([1, 7, 1000]))
+def test_prefix_max_of_strictly_earlier_rows(spark, rows, width):
     data = [(k, v, i) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k long, v long, id long")
-    got = {r.id: r.hw for r in prefix_max_before(df, "k", "v", "hw", num_partitions=parts).collect()}
+    got = {r.id: r.hw for r in prefix_max_before(df, "k", "v", "hw", number_bucket("k", width)).collect()}
     expected = {}
     for k, _, i in data:
         earlier = [v for k2, v, _ in data if k2 < k and v is not None]
@@ -58,15 +68,25 @@ def test_lead_with_a_hot_key_is_exact(spark):
     rng = random.Random(3)
     data = [(i, 0 if rng.random() < 0.4 else rng.randint(1, 50)) for i in range(400)]
     df = spark.createDataFrame(data, "id long, k long")
-    got = {r.id: r.next_id for r in global_lead(df, ["k", "id"], ["id"], num_partitions=6).collect()}
+    got = {r.id: r.next_id for r in global_lead(df, ["k", "id"], ["id"], number_bucket("k", 5)).collect()}
     ordered = sorted(data, key=lambda r: (r[1], r[0]))
     assert got == {r[0]: (ordered[i + 1][0] if i + 1 < len(ordered) else None) for i, r in enumerate(ordered)}
 
 
-def test_range_partitions_split_a_hot_leading_key(spark):
-    from tillstar.operators.ordering import PART, range_partitioned
+def test_null_keys_come_first(spark):
+    df = spark.createDataFrame([(1, None), (2, None), (3, -4), (4, 9)], "id long, k long")
+    numbered = global_row_number(df, ["k", "id"], number_bucket("k", 3)).collect()
+    assert {r.id: r.row_number for r in numbered} == {1: 0, 2: 1, 3: 2, 4: 3}
 
-    data = [(i, 0 if i % 5 < 2 else i) for i in range(4000)]
-    df = spark.createDataFrame(data, "id long, k long")
-    sizes = [r["count"] for r in range_partitioned(df, ["k", "id"], 8).groupBy(PART).count().collect()]
-    assert sum(sizes) == 4000 and max(sizes) < 0.25 * 4000
+
+def test_hours_never_fall_with_the_instant(spark):
+    start = dt.datetime(1969, 12, 31, 22, 30)
+    times = [(start + dt.timedelta(minutes=20 * i),) for i in range(12)]
+    hours = [r.h for r in spark.createDataFrame(times, "t timestamp_ntz").orderBy("t").select(hour_bucket("t").alias("h")).collect()]
+    assert hours == sorted(hours) and len(set(hours)) == 5
+
+
+def test_nothing_is_written_between_the_steps(spark):
+    df = spark.range(100).withColumn("k", F.col("id") % 7)
+    for out in (global_lead(df, ["id"], ["k"], number_bucket("id", 10)), global_row_number(df, ["id"], number_bucket("id", 10))):
+        assert "ExistingRDD" not in out._jdf.queryExecution().toString()

@@ -1,12 +1,15 @@
 """Operators over a global row order, without a single-partition window.
 
 A window with no ``partitionBy`` moves the whole table into one task. These
-operators instead range-partition the rows on the sort key (Spark samples the
-key, so partitions are balanced even for skewed keys), run the window inside
-each range partition, and repair each partition's boundary from a table with
-one row per partition. That table is bounded by the partition count, so
-broadcasting it is safe. The partitioned rows are checkpointed once so that
-every step sees the same split.
+operators instead take a bucket computed from the leading sort key, such as its
+hour or its hundred-thousand: a value that never falls as the order goes on.
+Windows run inside the buckets, and what one bucket passes on to the next comes
+from a table with one row per bucket, the only one that is ordered as a whole.
+
+Buckets depend on the row alone, not on a sample of the table. So every step and
+every repeated task sees the same ones, and nothing has to be written in between.
+Choose buckets that hold a bounded number of rows: ``number_bucket`` of a unique
+number, or ``hour_bucket`` of rows grouped by their instant.
 
 Sort keys are ascending with nulls first, Spark's default order.
 """
@@ -18,95 +21,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.session import ensure_checkpoint_dir
+BUCKET = "_bucket"
+# Numbers in one bucket of a whole-number key.
+BUCKET_WIDTH = 1 << 16
 
-PART = "_range_part"
 
+def default_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _cols(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
 
+def number_bucket(key: str, width: int = BUCKET_WIDTH) -> Column:
+    """Bucket of a whole-number key; it holds at most ``width`` rows if the key is unique."""
+    return F.floor(F.col(key) / F.lit(width))
 
-def default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def hour_bucket(key: str) -> Column:
+    """Bucket of an instant without time zone; it holds at most 3,600 different whole seconds."""
+    return F.timestamp_diff("HOUR", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"), F.col(key))
 
-def range_partitioned(df: DataFrame, order: Sequence[str | Column], num_partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned on ``order``, tagged with their partition number.
 
-    Range bounds come from a random sample taken per shuffle, so two
-    computations of the same plan may split differently. The tagged rows are
-    therefore written once with a reliable checkpoint, and every later step
-    reads that one partitioning; a lost executor re-reads it, never re-samples.
-    """
-    n = num_partitions or default_partitions(df)
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.repartitionByRange(n, *_cols(order)).withColumn(PART, F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+def _carried(df: DataFrame, carried: DataFrame) -> DataFrame:
+    """Joins one row per bucket to the rows of the bucket; a null bucket is one too."""
+    other = carried.withColumnRenamed(BUCKET, "_of_bucket")
+    return df.join(other, F.col(BUCKET).eqNullSafe(F.col("_of_bucket")), "left").drop(BUCKET, "_of_bucket")
 
 
 def global_lead(
-    df: DataFrame,
-    order: Sequence[str],
-    values: Sequence[str],
-    prefix: str = "next_",
-    num_partitions: int | None = None,
+    df: DataFrame, order: Sequence[str], values: Sequence[str], bucket: Column, prefix: str = "next_"
 ) -> DataFrame:
     """Adds ``prefix + v`` holding the next row's ``v`` in the global ``order``.
 
     The last row overall gets null. Rows equal in ``order`` keep an
-    arbitrary but consistent order, so give a unique order for exact results.
+    arbitrary order, so give a unique order for exact results.
     """
-    ranged = range_partitioned(df, order, num_partitions)
-    w = Window.partitionBy(PART).orderBy(*_cols(order))
-    is_last = F.lead(F.lit(True)).over(w).isNull()
-    local = ranged.withColumns({f"_lead_{v}": F.lead(v).over(w) for v in values}).withColumn("_is_last", is_last)
-    heads = ranged.groupBy(PART).agg(
-        F.min_by(F.struct(*[F.col(v) for v in values]), F.struct(*_cols(order))).alias("_head")
-    )
-    following = heads.select(
-        PART, F.lead("_head").over(Window.orderBy(PART)).alias("_next_head")
-    )
-    joined = local.join(F.broadcast(following), PART, "left")
+    dealt = df.withColumn(BUCKET, bucket)
+    next_row = F.lead(F.struct(*values)).over(Window.partitionBy(BUCKET).orderBy(*order))
+    # The head names every column, so that Spark can read one shuffle of the rows for both steps.
+    rest = [c for c in df.columns if c not in order]
+    heads = dealt.groupBy(BUCKET).agg(F.min(F.struct(*order, *rest)).alias("_head"))
+    following = heads.select(BUCKET, F.lead("_head").over(Window.orderBy(BUCKET)).alias("_next_head"))
+    joined = _carried(dealt.withColumn("_next", next_row), following)
     filled = {
-        f"{prefix}{v}": F.when(F.col("_is_last"), F.col(f"_next_head.{v}")).otherwise(F.col(f"_lead_{v}"))
+        f"{prefix}{v}": F.when(F.col("_next").isNull(), F.col(f"_next_head.{v}")).otherwise(F.col(f"_next.{v}"))
         for v in values
     }
-    helpers = [f"_lead_{v}" for v in values] + ["_is_last", "_next_head", PART]
-    return joined.withColumns(filled).drop(*helpers)
+    return joined.withColumns(filled).drop("_next", "_next_head")
 
 
-def global_row_number(
-    df: DataFrame, order: Sequence[str], name: str = "row_number", num_partitions: int | None = None
-) -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "row_number") -> DataFrame:
     """Adds ``name``: 0 to n-1 in the global ``order``, with no gaps."""
-    ranged = range_partitioned(df, order, num_partitions)
-    w = Window.partitionBy(PART).orderBy(*_cols(order))
-    local = ranged.withColumn("_local", F.row_number().over(w))
-    sizes = ranged.groupBy(PART).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(F.broadcast(offsets), PART)
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local") - 1).cast("bigint")).drop(
-        "_local", "_offset", PART
-    )
+    dealt = df.withColumn(BUCKET, bucket)
+    local = dealt.withColumn("_local", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = _carried(local, offsets).withColumn(name, (F.col("_offset") + F.col("_local") - 1).cast("bigint"))
+    return numbered.drop("_local", "_offset")
 
 
-def prefix_max_before(
-    df: DataFrame, order: str, value: str, name: str, num_partitions: int | None = None
-) -> DataFrame:
+def prefix_max_before(df: DataFrame, order: str, value: str, name: str, bucket: Column) -> DataFrame:
     """Adds ``name``: the greatest ``value`` among rows whose ``order`` is strictly smaller.
 
-    ``order`` must be an integral column. Null when no earlier row has a value.
+    ``order`` must be an integral column, and rows equal in it share a bucket.
+    Null when no earlier row has a value.
     """
-    ranged = range_partitioned(df, [order], num_partitions)
-    w = Window.partitionBy(PART).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value).over(w))
-    part_max = ranged.groupBy(PART).agg(F.max(value).alias("_part_max"))
-    before = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = part_max.select(PART, F.max("_part_max").over(before).alias("_carried"))
-    joined = local.join(F.broadcast(carried), PART, "left")
-    return joined.withColumn(name, F.greatest("_local_max", "_carried")).drop("_local_max", "_carried", PART)
+    dealt = df.withColumn(BUCKET, bucket)
+    earlier = Window.partitionBy(BUCKET).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local = dealt.withColumn("_local_max", F.max(value).over(earlier))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    highest = dealt.groupBy(BUCKET).agg(F.max(value).alias("_highest"))
+    carried = highest.select(BUCKET, F.max("_highest").over(before).alias("_carried"))
+    return _carried(local, carried).withColumn(name, F.greatest("_local_max", "_carried")).drop("_local_max", "_carried")
 
 
 def expand_counts(df: DataFrame, count: str, chunk: int = 100_000, num_partitions: int | None = None) -> DataFrame:

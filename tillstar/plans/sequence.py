@@ -2,8 +2,8 @@
 
 Sales are cleaned orders joined to the date dimension; a sale's instant is its
 year-month-day plus time of day. Ordering the whole history is done with the
-range-partitioned operators of ``tillstar.operators.ordering`` and with
-aggregates that make hot instants collapse to one row before any ordering.
+bucketed operators of ``tillstar.operators.ordering`` and with aggregates that
+make hot instants collapse to one row before any ordering.
 """
 
 from __future__ import annotations
@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import seconds_between
-from tillstar.operators.ordering import expand_counts, global_lead, global_row_number, prefix_max_before
+from tillstar.operators.ordering import (
+    expand_counts,
+    global_lead,
+    global_row_number,
+    hour_bucket,
+    number_bucket,
+    prefix_max_before,
+)
 from tillstar.plans.cleaning import order_columns
 from tillstar.plans.reports import with_instant
 
@@ -27,23 +34,29 @@ def sales_with_instant(orders: DataFrame, dates: DataFrame, date_columns: list[s
 def sale_gaps(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """For every sale, the next sale's instant and the gap in whole seconds.
 
-    Sales are ordered by instant, then by the sale keys (nulls first). Rows
-    equal in all of these are interchangeable, so they are counted once,
-    ordered once, and expanded again: every copy but the last has a gap of 0.
+    Sales are ordered by instant, then by the sale keys (nulls first). So every
+    sale but the last of its instant is followed by one at the same instant, and
+    only the instants themselves have to be ordered. Rows equal in all sale keys
+    are interchangeable: they are counted once and expanded again.
     """
     sales = sales_with_instant(orders, dates)
     order = ["sale_time", *SALE_KEYS]
     grouped = sales.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
-    led = global_lead(grouped, order, ["sale_time"], prefix="_following_")
-    # Each distinct key gives its n - 1 repeats (next sale at the same instant)
-    # and its last copy (next sale at the following key), in one pass.
+    instants = grouped.groupBy("sale_time").agg(F.max(F.struct(*SALE_KEYS, "_n")).alias("_last"))
+    led = global_lead(instants, ["sale_time"], ["sale_time"], hour_bucket("sale_time"), prefix="_following_")
+    lasts = led.select(
+        F.struct("sale_time", *[f"_last.{c}" for c in SALE_KEYS]).alias("_key"), "_following_sale_time"
+    )
+    same_key = [F.col(c).eqNullSafe(F.col(f"_key.{c}")) for c in order]
+    marked = grouped.join(lasts, same_key, "left")
+    is_last = F.col("_key").isNotNull().cast("bigint")
     parts = F.explode(
         F.array(
-            F.struct((F.col("_n") - 1).alias("_n"), F.col("sale_time").alias("next_sale_time")),
-            F.struct(F.lit(1).cast("bigint").alias("_n"), F.col("_following_sale_time").alias("next_sale_time")),
+            F.struct((F.col("_n") - is_last).alias("_n"), F.col("sale_time").alias("next_sale_time")),
+            F.struct(is_last.alias("_n"), F.col("_following_sale_time").alias("next_sale_time")),
         )
     )
-    split = led.select(*order, parts.alias("_part")).select(*order, "_part._n", "_part.next_sale_time")
+    split = marked.select(*order, parts.alias("_part")).select(*order, "_part._n", "_part.next_sale_time")
     rows = expand_counts(split, "_n")
     gap = seconds_between(F.col("sale_time"), F.col("next_sale_time")).cast("bigint")
     return rows.select(*SALE_KEYS, "sale_time", "next_sale_time", gap.alias("gap_seconds"))
@@ -64,7 +77,8 @@ def avg_sale_gap_by_year(orders: DataFrame, dates: DataFrame) -> DataFrame:
     groups = sales.groupBy("sale_time", "year").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.struct(*SALE_KEYS)).alias("_last_key")
     )
-    led = global_lead(groups, ["sale_time", "_last_key", "year"], ["sale_time"], prefix="_following_")
+    order = ["sale_time", "_last_key", "year"]
+    led = global_lead(groups, order, ["sale_time"], hour_bucket("sale_time"), prefix="_following_")
     gap = seconds_between(F.col("sale_time"), F.col("_following_sale_time")).cast("double")
     per_year = led.groupBy("year").agg(
         F.sum("_n").alias("_n"),
@@ -106,7 +120,7 @@ def avg_sale_gap_by_year_text_order(orders: DataFrame, dates: DataFrame) -> Data
 
 def users_with_row_index(users_with_index: DataFrame) -> DataFrame:
     """Cleaned customers numbered 0 to n-1 by ascending source ``index``."""
-    numbered = global_row_number(users_with_index, ["index"], name="row_index")
+    numbered = global_row_number(users_with_index, ["index"], number_bucket("index"), name="row_index")
     cols = [c for c in users_with_index.columns if c != "index"]
     return numbered.select("row_index", *cols)
 
@@ -116,11 +130,11 @@ def late_sales(raw_orders: DataFrame, dates: DataFrame, threshold_seconds: int =
 
     Orders are taken in ``level_0`` arrival order, cleaned row by row (repeats
     kept). The high-water time of a row is the greatest instant among rows
-    that arrived before it, a prefix maximum computed per range partition.
+    that arrived before it, a prefix maximum over the arrival numbers.
     """
     rows = raw_orders.select("level_0", *[c.alias(n) for n, c in order_columns(raw_orders).items() if n == "date_uuid"])
     timed = rows.join(with_instant(dates), "date_uuid")
-    marked = prefix_max_before(timed, "level_0", "sale_time", "high_water_time")
+    marked = prefix_max_before(timed, "level_0", "sale_time", "high_water_time", number_bucket("level_0"))
     lateness = seconds_between(F.col("sale_time"), F.col("high_water_time")).cast("bigint")
     late = marked.withColumn("lateness_seconds", lateness).filter(F.col("lateness_seconds") > threshold_seconds)
     return late.select("level_0", "date_uuid", "sale_time", "high_water_time", "lateness_seconds")
