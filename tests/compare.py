@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from tillstar.sources.raw import RAW_TABLES, table_path
+from tillstar.sources.raw import FURTHER_TABLES, RAW_TABLES, table_path
 
 
 def _norm(v):
@@ -32,9 +32,9 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def duckdb_rows(source_dir: str, sql: str, extra_tables: list[str] = ()):
+def duckdb_rows(source_dir: str, sql: str):
     con = duckdb.connect()
-    for name in list(RAW_TABLES) + list(extra_tables):
+    for name in RAW_TABLES + FURTHER_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(source_dir, name)}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import analytics, quality, reports, sequence, star, warehouse
+from tillstar.plans import affinity, analytics, quality, reports, sequence, star, store_sales, warehouse
 from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables, WarehouseTables
 from tillstar.session import job_target
@@ -441,6 +441,28 @@ def shared_card_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     return analytics.shared_card_user_groups(_tables(spark, source).order_rows)
 
 
+def products_bought_together(spark: SparkSession, source: Source, min_percent: float = 1.0) -> DataFrame:
+    return affinity.products_bought_together(_tables(spark, source).order_rows, min_percent)
+
+
+def product_recommendations(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+    t = _tables(spark, source)
+    return affinity.product_recommendations(t.order_rows, t.products, k)
+
+
+# ---------------------------------------------------------------- stores over time
+
+
+def sales_with_store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return store_sales.sales_with_store_history(t.orders, t.dates, t.raw(raw.STORE_HISTORY))
+
+
+def unusual_sales_days(spark: SparkSession, source: Source, threshold: float = 3.0) -> DataFrame:
+    t = _tables(spark, source)
+    return store_sales.unusual_sales_days(t.orders, t.dates, threshold)
+
+
 # ---------------------------------------------------------------- streams over arriving orders
 
 

@@ -549,6 +549,50 @@ REPORT_SQL["build_star_schema"] = (
     + ")"
 )
 
+REPORT_SQL["products_bought_together"] = """
+    WITH bought AS (SELECT DISTINCT user_uuid, product_code FROM orders WHERE user_uuid IS NOT NULL AND product_code IS NOT NULL),
+    buyers AS (SELECT product_code, count(*) AS n FROM bought GROUP BY 1),
+    everyone AS (SELECT count(DISTINCT user_uuid) AS n FROM bought),
+    pairs AS (
+      SELECT a.product_code AS product_a, b.product_code AS product_b, CAST(count(*) AS BIGINT) AS customers_both
+      FROM bought a JOIN bought b ON a.user_uuid = b.user_uuid AND a.product_code < b.product_code GROUP BY 1, 2)
+    SELECT product_a, product_b, customers_both, CAST(a.n AS BIGINT) AS customers_a, CAST(b.n AS BIGINT) AS customers_b,
+           CAST(customers_both AS DOUBLE) * everyone.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+    FROM pairs JOIN buyers a ON a.product_code = product_a JOIN buyers b ON b.product_code = product_b, everyone
+    WHERE customers_both * 100 >= everyone.n"""
+
+REPORT_SQL["sales_with_store_history"] = """
+    WITH records AS (
+      SELECT store_code, valid_from, max(change_id) AS change_id FROM store_history
+      WHERE store_code IS NOT NULL AND valid_from IS NOT NULL GROUP BY 1, 2),
+    spans AS (
+      SELECT store_code, valid_from, change_id, lead(valid_from) OVER (PARTITION BY store_code ORDER BY valid_from) AS valid_to
+      FROM records)
+    SELECT o.date_uuid, o.user_uuid, o.product_code, o.store_code, t.sale_time, s.change_id, h.store_type, h.staff_numbers
+    FROM orders o JOIN timed t ON o.date_uuid = t.date_uuid AND t.sale_time IS NOT NULL
+         LEFT JOIN spans s ON o.store_code = s.store_code AND t.sale_time >= s.valid_from
+              AND (s.valid_to IS NULL OR t.sale_time < s.valid_to)
+         LEFT JOIN store_history h ON h.change_id = s.change_id"""
+
+REPORT_SQL["unusual_sales_days"] = """
+    WITH daily AS (
+      SELECT store_code, sale_date, CAST(count(*) AS BIGINT) AS n FROM orders JOIN timed USING (date_uuid)
+      WHERE store_code IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2),
+    days AS (
+      SELECT store_code, CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS sale_date
+      FROM daily GROUP BY 1),
+    filled AS (SELECT store_code, sale_date, coalesce(n, 0) AS n FROM days LEFT JOIN daily USING (store_code, sale_date)),
+    around AS (
+      SELECT *, list(n) OVER (PARTITION BY store_code, dayofweek(sale_date) ORDER BY sale_date
+                              ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING EXCLUDE CURRENT ROW) AS others
+      FROM filled),
+    expected AS (SELECT *, list_median(others) AS middle FROM around),
+    judged AS (
+      SELECT store_code, sale_date, CAST(n AS BIGINT) AS order_count, middle AS expected_count,
+             coalesce(abs(n - middle) > 3 * greatest(1, 1.4826 * list_median([abs(x - middle) FOR x IN others])), false) AS is_unusual
+      FROM expected)
+    SELECT * FROM judged WHERE order_count > 0 OR is_unusual"""
+
 # Jobs whose results equal another statement's.
 REPORT_SQL["stream_clean_orders"] = REPORT_SQL["load_orders"]
 REPORT_SQL["stream_channel_volume"] = REPORT_SQL["volume_by_channel"]

@@ -1,4 +1,4 @@
-"""The six raw retail source tables, as the extract jobs receive them.
+"""The raw retail source tables, as the extract jobs receive them.
 
 Each source is a Parquet table in one folder: ``<source_dir>/<name>.parquet``.
 Reads are lazy; column pruning and filters reach the scan through Catalyst.
@@ -17,6 +17,14 @@ DATES = "date_details"
 
 RAW_TABLES = [USERS, CARD_LINES, STORE_RESPONSES, PRODUCTS, ORDERS, DATES]
 
+# Further sources that some reports read; the warehouse does not load them.
+SIGNUPS = "signup_forms"
+STORE_HISTORY = "store_history"
+RETURNS = "order_returns"
+
+FURTHER_TABLES = [SIGNUPS, STORE_HISTORY, RETURNS]
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
