@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import affinity, analytics, quality, reports, sequence, star, store_sales, warehouse
+from tillstar.plans import affinity, analytics, people, quality, reports, sequence, star, store_sales, warehouse
 from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables, WarehouseTables
 from tillstar.session import job_target
@@ -450,6 +450,11 @@ def product_recommendations(spark: SparkSession, source: Source, k: int = 10) ->
     return affinity.product_recommendations(t.order_rows, t.products, k)
 
 
+def merge_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    users, signups = (raw.read_raw(spark, source_dir, name) for name in (raw.USERS, raw.SIGNUPS))
+    return people.merge_customer_records(users, signups)
+
+
 # ---------------------------------------------------------------- stores over time
 
 
