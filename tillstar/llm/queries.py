@@ -96,15 +96,18 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when repeated passages are removed, with a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     changed = repeats.without_repeats(docs).select(
-        "doc_id",
+        "doc",
         F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    ).dropDuplicates(["doc"])
     whole = docs.select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256")
+        repeats.row_key(F.col("doc_id"), F.col("text")).alias("doc"),
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.sha2("text", 256).alias("text_sha256"),
     )
-    return whole.join(changed, "doc_id", "left").select(
+    return whole.join(changed, "doc", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),

@@ -19,17 +19,20 @@ matter, so buckets of suffixes are refined step by step:
 Identifiers are 64-bit hashes. A passage shared by many documents is counted
 before it is shuffled, and one occurrence stands for all in later steps.
 
-Null, empty and short texts lose nothing. Document ids must be unique; rows
-without an id are left out.
+Null, empty and short texts lose nothing. Rows are told apart by id and text, so
+repeated and null ids are documents of their own, and a repeated row repeats all
+its text. Long texts are examined in overlapping pieces, which bounds the memory of
+a task. An empty table gives an empty result. Further columns are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import stored
@@ -38,10 +41,10 @@ WINDOW = 200
 GRAM = 32
 # Windows per block in each refinement; the text common to a block must keep at least 128 bytes.
 BLOCKS = (64, 8, 1)
-# Bytes of text that a task examines at once.
+# Bytes of text that a task examines at once; longer texts are cut.
 JOINED = 1 << 20
 
-ROW = "doc_id long, at int, first int, last int, weight int, core long, whole long"
+ROW = "doc long, at int, first int, last int, weight int, core long, whole long"
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
@@ -128,69 +131,107 @@ def _encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _joined(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, bytes, np.ndarray]]:
-    """Rows of a frame with their texts joined, about ``JOINED`` bytes at a time, and where the texts end."""
-    texts = [_encoded(t) for t in frame["text"]]
-    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
-    part = ends // JOINED
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    for a, b in zip(cuts, cuts[1:]):
-        if a < b:
-            yield frame.iloc[a:b], b"".join(texts[a:b]), ends[a:b] - (ends[a - 1] if a else 0)
+@dataclass
+class Piece:
+    """Part of a document's text, from byte ``offset`` on, with the runs of windows to examine there."""
 
+    doc: int
+    offset: int
+    text: bytes
+    runs: np.ndarray | None = None
 
-def _rows(frame: pd.DataFrame, ends: np.ndarray, found: dict[str, np.ndarray]) -> pd.DataFrame:
-    """Found runs with their document's id and offsets within its text."""
-    doc = np.searchsorted(ends, found["first"], side="right")
-    start = np.concatenate(([0], ends))[doc]
-    local = {k: found[k] - start for k in ("at", "first", "last")}
-    return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[doc], "weight": 1, **found, **local})[_COLUMNS]
 
+def window_pieces(doc: int, text: bytes, size: int) -> Iterator[Piece]:
+    """Pieces that together hold every window of a text once."""
+    for offset in range(0, max(1, len(text) - WINDOW + 1), size):
+        yield Piece(doc, offset, text[offset : offset + size + WINDOW - 1])
 
-def _pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for part, joined, ends in _joined(frame):
-            yield _rows(part, ends, picked_suffixes(joined, ends))
+
+def run_pieces(doc: int, text: bytes, runs: np.ndarray, size: int) -> Iterator[Piece]:
+    """Pieces with the runs, rows of ``at, first, last, weight``, that begin in them."""
+    part = runs[:, 1] // size
+    for number in np.unique(part):
+        own = runs[part == number]
+        # Blocks reach past their run by less than the largest block.
+        offset = max(0, int(own[:, :3].min()) - BLOCKS[0])
+        yield Piece(doc, offset, text[offset : int(own[:, :3].max()) + WINDOW + BLOCKS[0]], own - [offset, offset, offset, 0])
+
+
+def _joined(pieces: Iterator[Piece], most: int) -> Iterator[tuple[list[Piece], bytes, np.ndarray]]:
+    """Pieces with their texts joined, about ``most`` bytes at a time, and where the texts end."""
+    held, size = [], 0
+    for piece in pieces:
+        if held and size + len(piece.text) > most:
+            yield held, b"".join(p.text for p in held), np.cumsum([len(p.text) for p in held])
+            held, size = [], 0
+        held.append(piece)
+        size += len(piece.text)
+    if held:
+        yield held, b"".join(p.text for p in held), np.cumsum([len(p.text) for p in held])
+
+
+def _rows(pieces: list[Piece], ends: np.ndarray, found: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Found runs with their document and offsets within its text."""
+    piece = np.searchsorted(ends, found["first"], side="right")
+    shift = np.array([p.offset for p in pieces]) - np.concatenate(([0], ends[:-1]))
+    local = {k: found[k] + shift[piece] for k in ("at", "first", "last")}
+    doc = np.array([p.doc for p in pieces], np.int64)[piece]
+    return pd.DataFrame({"doc": doc, "weight": 1, **found, **local})[_COLUMNS]
 
 
 _RUN = ["at", "first", "last", "weight"]
-_COLUMNS = ["doc_id", "at", "first", "last", "weight", "core", "whole"]
+_COLUMNS = ["doc", "at", "first", "last", "weight", "core", "whole"]
 
 
 def _settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeated runs of ``rows``, and one occurrence of every run that needs smaller blocks."""
-    one = F.struct("doc_id", "at", "first", "last")
+    one = F.struct("doc", "at", "first", "last")
     kinds = stored(rows.groupBy("core", "whole").agg(F.sum("weight").alias("n"), F.min(one).alias("one")))
     repeated = rows.join(kinds.filter("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
     unsettled = kinds.join(stored(mixed.filter("kinds > 1 and least = 1").select("core")), "core", "left_semi")
     return (
-        stored(repeated.select("doc_id", "first", "last")),
+        stored(repeated.select("doc", "first", "last")),
         stored(unsettled.select("one.*", F.least("n", F.lit(2)).cast("int").alias("weight"))),
     )
 
 
-def repeated_runs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Runs of repeated windows, ``doc_id, first, last``, and the texts of all documents that may hold one."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    picked = stored(texts.mapInPandas(_pick, ROW))
+def row_key(doc_id: Column, text: Column) -> Column:
+    """Names a document by its id and text; only repeated rows share a name."""
+    return F.xxhash64(doc_id, F.coalesce(text, F.lit("")))
+
+
+def repeated_runs(docs: DataFrame, piece_bytes: int = JOINED) -> tuple[DataFrame, DataFrame]:
+    """Runs of repeated windows, ``doc, first, last``, and all documents that may hold one, with their key ``doc``."""
+
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = ((doc, _encoded(text)) for doc, text in zip(frame["doc"], frame["text"]))
+            pieces = (p for doc, text in texts for p in window_pieces(doc, text, piece_bytes))
+            for part, joined, ends in _joined(pieces, piece_bytes):
+                yield _rows(part, ends, picked_suffixes(joined, ends))
+
+    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("doc"), "doc_id", "text")
+    picked = stored(texts.select("doc", "text").mapInPandas(pick, ROW))
     shared = picked.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
     rows = stored(picked.join(stored(shared), "core", "left_semi"))
-    texts = stored(texts.join(stored(rows.select("doc_id").distinct()), "doc_id", "left_semi"))
+    texts = stored(texts.join(stored(rows.select("doc").distinct()), "doc", "left_semi"))
     found, unsettled = _settle(rows)
     for size in BLOCKS:
 
         def cut(frames: Iterator[pd.DataFrame], size: int = size) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for part, joined, ends in _joined(frame):
-                    table = np.stack([np.concatenate(part[c].tolist()) for c in _RUN], axis=1).astype(np.int64)
-                    start = np.repeat(np.concatenate(([0], ends[:-1])), [len(x) for x in part["at"]])
-                    table[:, :3] += start[:, None]
+                tables = (np.stack(columns, axis=1).astype(np.int64) for columns in zip(*[frame[c] for c in _RUN]))
+                texts = ((doc, _encoded(text), runs) for doc, text, runs in zip(frame["doc"], frame["text"], tables))
+                pieces = (p for doc, text, runs in texts for p in run_pieces(doc, text, runs, piece_bytes))
+                for part, joined, ends in _joined(pieces, piece_bytes):
+                    starts = np.concatenate(([0], ends[:-1]))
+                    table = np.concatenate([p.runs + [start, start, start, 0] for p, start in zip(part, starts)])
                     yield _rows(part, ends, cut_blocks(joined, table, size))
 
-        runs = unsettled.groupBy("doc_id").agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
-        runs = runs.select("doc_id", *[F.col(f"runs.{c}").alias(c) for c in _RUN])
-        rows = stored(texts.join(runs, "doc_id").mapInPandas(cut, ROW))
+        runs = unsettled.groupBy("doc").agg(F.collect_set(F.struct(*_RUN)).alias("runs"))
+        runs = runs.select("doc", *[F.col(f"runs.{c}").alias(c) for c in _RUN])
+        rows = stored(texts.select("doc", "text").join(runs, "doc").mapInPandas(cut, ROW))
         more, unsettled = _settle(rows)
         found = found.unionByName(more)
     return found, texts
@@ -204,23 +245,29 @@ def covered(runs: np.ndarray) -> np.ndarray:
     return np.stack((runs[opens, 0], ends[np.append(np.flatnonzero(opens)[1:] - 1, len(ends) - 1)]), axis=1)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Documents that lose bytes: ``doc_id, spans, kept``.
+def without_repeats(docs: DataFrame, piece_bytes: int = JOINED) -> DataFrame:
+    """Documents that lose bytes, a row for each of their rows: ``doc, doc_id, spans, kept``.
 
-    ``spans`` are the removed byte ranges, maximal and in order; ``kept`` are
-    the remaining bytes, which may begin or end inside a character.
+    ``doc`` is their ``row_key``. ``spans`` are the removed byte ranges, maximal
+    and in order; ``kept`` are the remaining bytes, which may begin or end inside
+    a character. A task examines about ``piece_bytes`` of text at a time.
     """
-    found, texts = repeated_runs(docs)
+    found, texts = repeated_runs(docs, piece_bytes)
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc, text, runs in zip(frame["doc_id"], frame["text"], frame["runs"]):
-                text, spans = _encoded(text), covered(np.array([[r["first"], r["last"]] for r in runs], np.int64))
+            for text, first, last in zip(frame["text"], frame["first"], frame["last"]):
+                text, spans = _encoded(text), covered(np.stack((first, last), axis=1).astype(np.int64))
                 edges = [0, *spans.ravel().tolist(), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((doc, [{"start": a, "end": b} for a, b in spans.tolist()], kept))
-            yield pd.DataFrame(out, columns=["doc_id", "spans", "kept"])
-
-    runs = found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    return texts.join(runs, "doc_id").mapInPandas(remove, "doc_id long, spans array<struct<start:long,end:long>>, kept binary")
+                out.append(([{"start": a, "end": b} for a, b in spans.tolist()], kept))
+            changed = pd.DataFrame(out, columns=["spans", "kept"], index=frame.index)
+            yield pd.concat((frame[["doc", "doc_id"]], changed), axis=1)
+
+    runs = found.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = runs.select("doc", F.col("runs.first").alias("first"), F.col("runs.last").alias("last"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.join(runs, "doc").mapInPandas(
+        remove, f"doc long, doc_id {kind}, spans array<struct<start:long,end:long>>, kept binary"
+    )
