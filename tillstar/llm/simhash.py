@@ -33,9 +33,11 @@ from tillstar.operators.components import connected_components
 SHINGLE_WORDS = 3
 DISTANCE = 2
 HASH_SEED = 42
-# Fingerprints below a trie node before it is cut further, and the most such nodes.
+# Fingerprints below a trie node before it is cut further: at least NODE_SIZE and
+# twice the mean of NODES nodes, at most LARGEST_NODE, whose keys take 128 MB.
 NODE_SIZE = 20_000
-MOST_NODES = 4_096
+NODES = 256
+LARGEST_NODE = 1 << 24
 # Pairs of trie nodes examined at once in a task.
 FRONTIER = 1 << 20
 
@@ -173,14 +175,23 @@ def _near_nodes(nodes: list[tuple[int, int]], distance: int) -> tuple[np.ndarray
     return low, near
 
 
+def largest_node(prints: int, node_size: int = NODE_SIZE) -> int:
+    """Fingerprints that a trie node may hold.
+
+    A fingerprint is sent to every node near its own, and the deeper the nodes,
+    the more of them are near. With evenly spread fingerprints up to two
+    billion stay at 256 nodes of 8 bits, 37 of which are within two bits.
+    """
+    return max(node_size, min(2 * prints // NODES, LARGEST_NODE))
+
+
 def near_links(prints: DataFrame, distance: int = DISTANCE, node_size: int = NODE_SIZE) -> DataFrame:
     """Links that connect all fingerprints within ``distance`` bits: ``src, dst``.
 
     ``prints`` has distinct values in ``fp``. The links are a spanning forest
     per unit of work, so they connect exactly what the full set of pairs would.
     """
-    node_size = max(node_size, prints.count() // MOST_NODES)
-    low, near = _near_nodes(_cut(prints, node_size), distance)
+    low, near = _near_nodes(_cut(prints, largest_node(prints.count(), node_size)), distance)
     partners: list[list[tuple[int, int]]] = [[] for _ in near]
     unit = 0
     for k, others in enumerate(near):
