@@ -9,14 +9,27 @@ wrote, without cleaning anything again. Jobs that write tables put them under th
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans import affinity, analytics, people, quality, reports, sequence, star, store_sales, warehouse
+from tillstar.plans import (
+    affinity,
+    analytics,
+    people,
+    pseudonyms,
+    quality,
+    reports,
+    returned_goods,
+    sequence,
+    star,
+    store_sales,
+    warehouse,
+)
 from tillstar.plans.cleaning import clean_users
 from tillstar.plans.tables import RetailTables, WarehouseTables
-from tillstar.session import job_target
+from tillstar.session import PSEUDONYM_SECRET_CONF, job_target
 from tillstar.sources import raw
 from tillstar.sources.sinks import sink_table
 from tillstar.streaming import orders as orders_stream
@@ -455,6 +468,29 @@ def merge_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return people.merge_customer_records(users, signups)
 
 
+def pseudonymize_warehouse(
+    spark: SparkSession, source: Source, secret: bytes | None = None, target: str | None = None
+) -> DataFrame:
+    """Writes copies of customers, cards and orders under pseudonyms and returns the orders.
+
+    The secret comes from the session setting ``spark.tillstar.pseudonym.secret``
+    if not given. Without either, one is drawn for this run only, and its keys
+    match no other run's.
+    """
+    configured = spark.conf.get(PSEUDONYM_SECRET_CONF, None)
+    secret = secret or (configured.encode() if configured else secrets.token_bytes(32))
+    t = _tables(spark, source)
+    target = target or job_target(spark, t.source_dir, "pseudonymize_warehouse")
+    return pseudonyms.pseudonymize(t.users, t.cards, t.orders, secret, target)
+
+
+def net_sales_after_returns(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Net revenue per product; returns that match no sale are written for review."""
+    t = _tables(spark, source_dir)
+    target = target or job_target(spark, source_dir, "net_sales_after_returns")
+    return returned_goods.net_sales_after_returns(t.orders, t.products, t.raw(raw.RETURNS), f"{target}/unmatched_returns")
+
+
 # ---------------------------------------------------------------- stores over time
 
 

@@ -593,6 +593,22 @@ REPORT_SQL["unusual_sales_days"] = """
       FROM expected)
     SELECT * FROM judged WHERE order_count > 0 OR is_unusual"""
 
+REPORT_SQL["net_sales_after_returns"] = f"""
+    WITH goods AS (
+      SELECT DISTINCT {full("date_uuid", UUID)} AS date_uuid, {full("product_code", rules.ORDER_PRODUCT_CODE_PATTERN)} AS product_code,
+             TRY_CAST(trunc({num("returned_quantity")}) AS BIGINT) AS n, returned_at, reason
+      FROM order_returns),
+    back AS (SELECT date_uuid, product_code, sum(n) AS n FROM goods WHERE n >= 1 GROUP BY 1, 2),
+    sold AS (SELECT date_uuid, product_code, sum(coalesce(product_quantity, 0)) AS n FROM orders GROUP BY 1, 2),
+    units AS (
+      SELECT sold.product_code, CAST(sum(sold.n) AS BIGINT) AS units_sold,
+             CAST(sum(greatest(least(coalesce(back.n, 0), sold.n), 0)) AS BIGINT) AS units_returned
+      FROM sold LEFT JOIN back USING (date_uuid, product_code) GROUP BY 1)
+    SELECT product_code, product_price, units_sold, units_returned,
+           CAST(units_sold * product_price AS DECIMAL(38,2)) AS gross_sales,
+           CAST((units_sold - units_returned) * product_price AS DECIMAL(38,2)) AS net_sales
+    FROM (SELECT DISTINCT product_code, product_price FROM products) JOIN units USING (product_code)"""
+
 # Jobs whose results equal another statement's.
 REPORT_SQL["stream_clean_orders"] = REPORT_SQL["load_orders"]
 REPORT_SQL["stream_channel_volume"] = REPORT_SQL["volume_by_channel"]

@@ -19,6 +19,8 @@ JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 # instead of in executor memory.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Spark leaves settings with "secret" in their name out of its logs.
+PSEUDONYM_SECRET_CONF = "spark.tillstar.pseudonym.secret"
 
 
 def local_session(
