@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.plans import (
     affinity,
     analytics,
+    card_travel,
     people,
     pseudonyms,
     quality,
     reports,
+    repurchase,
     returned_goods,
     sequence,
     star,
@@ -468,6 +470,16 @@ def merge_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return people.merge_customer_records(users, signups)
 
 
+def repurchase_forecast(spark: SparkSession, source: Source, horizon: int = 365) -> DataFrame:
+    t = _tables(spark, source)
+    return repurchase.repurchase_forecast(t.orders, t.dates, horizon)
+
+
+def cards_used_far_apart(spark: SparkSession, source: Source, max_speed: float = 900.0) -> DataFrame:
+    t = _tables(spark, source)
+    return card_travel.cards_used_far_apart(t.order_rows, t.dates, t.stores, max_speed)
+
+
 def pseudonymize_warehouse(
     spark: SparkSession, source: Source, secret: bytes | None = None, target: str | None = None
 ) -> DataFrame:

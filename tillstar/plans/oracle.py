@@ -609,6 +609,23 @@ REPORT_SQL["net_sales_after_returns"] = f"""
            CAST((units_sold - units_returned) * product_price AS DECIMAL(38,2)) AS net_sales
     FROM (SELECT DISTINCT product_code, product_price FROM products) JOIN units USING (product_code)"""
 
+REPORT_SQL["cards_used_far_apart"] = """
+    WITH places AS (
+      SELECT store_code, min(latitude) AS lat, min(longitude) AS lon FROM stores
+      WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 GROUP BY 1 HAVING count(DISTINCT (latitude, longitude)) = 1),
+    payments AS (
+      SELECT DISTINCT card_number, sale_time, store_code, lat, lon
+      FROM orders JOIN places USING (store_code) JOIN timed USING (date_uuid)
+      WHERE card_number IS NOT NULL AND sale_time IS NOT NULL),
+    pairs AS (
+      SELECT a.card_number, a.sale_time AS first_time, a.store_code AS first_store_code, b.sale_time AS second_time,
+             b.store_code AS second_store_code,
+             2 * 6371 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_km
+      FROM payments a JOIN payments b ON a.card_number = b.card_number
+           AND (a.sale_time < b.sale_time OR a.sale_time = b.sale_time AND a.store_code < b.store_code))
+    SELECT * FROM pairs WHERE distance_km > 900 * date_diff('second', first_time, second_time) / 3600"""
+
 # Jobs whose results equal another statement's.
 REPORT_SQL["stream_clean_orders"] = REPORT_SQL["load_orders"]
 REPORT_SQL["stream_channel_volume"] = REPORT_SQL["volume_by_channel"]
