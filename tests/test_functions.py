@@ -8,22 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.functions import rules
-from tillstar.functions import (
+from tillstar.functions.dates import parse_date, parse_month_year, parse_time_of_day
+from tillstar.functions.numbers import normalize_weight_kg, parse_price, to_number, weight_class, whole_number_in_range
+from tillstar.functions.text import (
     canonicalize_by_substring,
     digits_only,
     keep_if_length,
     keep_if_matches,
     normalize_phone,
-    normalize_weight_kg,
     null_if_contains,
     null_if_single_token,
-    parse_date,
-    parse_month_year,
-    parse_price,
-    parse_time_of_day,
-    to_number,
-    weight_class,
-    whole_number_in_range,
 )
 
 

@@ -35,8 +35,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_sale_order_is_never_computed_in_one_task(spark, small_dir):
-    """Windows over sales are partitioned by range part; unpartitioned ones only order small summary tables."""
-    spec = re.compile(r"windowspecdefinition\((\w+)#\d+(,| ASC)")
+    """Windows over sales are partitioned by bucket; unpartitioned ones only order small summary tables."""
+    spec = re.compile(r"windowspecdefinition\((\w+)#\d+L?(,| ASC)")
     for name in ("sale_gaps", "avg_sale_gap_by_year", "avg_sale_gap_by_year_text_order", "stream_late_sales",
                  "users_with_row_index"):
         plan = plan_text(getattr(jobs, name)(spark, small_dir))
@@ -45,6 +45,6 @@ def test_sale_order_is_never_computed_in_one_task(spark, small_dir):
         for m in found:
             column, kind = m.group(1), m.group(2)
             if kind == ",":
-                assert column == "_range_part", name
+                assert column == "_bucket", name
             else:
-                assert column in ("_range_part", "year"), name
+                assert column in ("_bucket", "year"), name

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.plans.warehouse import capture_store_records, read_store_cache
@@ -129,3 +130,12 @@ def test_sink_csv_quotes_fields(spark, scratch):
     )
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
     assert text == 'p,q,r\n"a,b","say ""x""","two\nlines"\n'
+
+
+def test_csv_columns_are_found_by_their_header(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    with open(f"{folder}/a.csv", "w") as file:
+        file.write(",weight,product_price\n7,1kg,£2\n")
+    assert scan_csv(spark, folder, ["unnamed_0", "product_price", "weight"]).collect() == [("7", "£2", "1kg")]
+    with pytest.raises(ValueError, match="ean"):
+        scan_csv(spark, folder, ["unnamed_0", "ean"])

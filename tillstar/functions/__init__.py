@@ -1,69 +0,0 @@
-"""Column-level rules: each takes and returns a Spark Column."""
-
-from tillstar.functions.dates import (
-    make_date,
-    parse_date,
-    parse_month_year,
-    parse_time_of_day,
-    sale_date,
-    sale_instant,
-    seconds_between,
-)
-from tillstar.functions.numbers import (
-    line_amount,
-    normalize_weight_kg,
-    parse_price,
-    round_half_even,
-    to_boolean,
-    to_integer,
-    to_number,
-    weight_class,
-    whole_number,
-    whole_number_in_range,
-)
-from tillstar.functions.text import (
-    canonicalize_by_substring,
-    digits_only,
-    keep_if_in,
-    keep_if_length,
-    keep_if_matches,
-    label_by_prefix,
-    matches_fully,
-    normalize_phone,
-    null_if_contains,
-    null_if_single_token,
-    null_sentinels,
-    remap_values,
-)
-
-__all__ = [
-    "canonicalize_by_substring",
-    "digits_only",
-    "keep_if_in",
-    "keep_if_length",
-    "keep_if_matches",
-    "label_by_prefix",
-    "line_amount",
-    "make_date",
-    "matches_fully",
-    "normalize_phone",
-    "normalize_weight_kg",
-    "null_if_contains",
-    "null_if_single_token",
-    "null_sentinels",
-    "parse_date",
-    "parse_month_year",
-    "parse_price",
-    "parse_time_of_day",
-    "remap_values",
-    "round_half_even",
-    "sale_date",
-    "sale_instant",
-    "seconds_between",
-    "to_boolean",
-    "to_integer",
-    "to_number",
-    "weight_class",
-    "whole_number",
-    "whole_number_in_range",
-]

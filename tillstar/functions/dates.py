@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstar.functions.numbers import whole_number
 from tillstar.functions.text import _col, matches_fully
 
 _YMD = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
@@ -53,20 +52,6 @@ def parse_time_of_day(c: Column | str) -> Column:
     return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
 
 
-def sale_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
-    """Calendar date of text parts read as whole numbers; null part or no real day gives null."""
-    return make_date(whole_number(year), whole_number(month), whole_number(day))
-
-
-def sale_instant(
-    year: Column | str, month: Column | str, day: Column | str, time_of_day: Column | str
-) -> Column:
-    """Timestamp without zone of a sale from its text date parts and ``HH:MM:SS`` time."""
-    return sale_instant_of(
-        whole_number(year), whole_number(month), whole_number(day), parse_time_of_day(time_of_day)
-    )
-
-
 def sale_instant_of(year: Column, month: Column, day: Column, time_of_day: Column | str) -> Column:
     """Timestamp without zone from whole-number date parts and a zero-padded ``HH:MM:SS`` time.
 

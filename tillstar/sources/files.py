@@ -30,17 +30,20 @@ def scan_csv(
 ) -> DataFrame:
     """Reads CSV files with a header line into all-text columns.
 
-    ``columns`` declares the columns in file order, so leading zeros and odd
-    text survive. Quoted fields may hold commas, doubled quotes and line breaks.
+    All cells are read as text, so leading zeros and odd text survive. Columns
+    are found by their header, wherever the file has them; one without a header
+    is taken for the column declared at its place. Quoted fields may hold commas,
+    doubled quotes and line breaks. With ``multi_line`` a task reads whole files;
+    turn it off for large files without line breaks in fields.
     """
-    df = (
-        spark.read.schema(text_schema(columns))
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
-    return null_sentinels(df, na_tokens)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    found = reader.option("inferSchema", False).csv(path).columns
+    # Spark names a column without a header _c and its place.
+    found = [columns[at] if name == f"_c{at}" and at < len(columns) else name for at, name in enumerate(found)]
+    missing = set(columns) - set(found)
+    if missing:
+        raise ValueError(f"{path} has no columns {sorted(missing)}")
+    return null_sentinels(reader.schema(text_schema(found)).csv(path).select(*columns), na_tokens)
 
 
 def scan_json_records(
