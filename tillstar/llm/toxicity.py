@@ -2,12 +2,17 @@
 
 Features are the words of a text, its pairs of neighbouring words and its pairs
 with one word skipped, each hashed to one of ``2 ** bits`` weights and counted
-once per text. FTRL-proximal keeps a learning rate per weight and an L1 penalty
-that leaves most weights at exactly zero, so the model is small enough to
-broadcast. Training reads a bounded sample of labelled texts; scoring reads all.
+once per text. A feature's value is how much more often than others the labelled
+texts that have it are toxic; for a training text that comes from the other
+texts alone, so that a word seen once teaches nothing and a rare telling word
+much. FTRL-proximal keeps a learning rate per weight and an L1 penalty that
+leaves most weights at exactly zero, so the model is small enough to broadcast.
+Scores are calibrated on training texts held back in turn. Training reads a
+bounded sample of labelled texts; scoring reads all.
 
 Null and empty texts have no features and get the score of the bias. Texts that
 are repeated get equal scores. Documents without a label are not trained on.
+Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from tillstar.llm.word_codes import WordCodes, word_hash
 
 BITS = 20
 MAX_TRAINING_TEXTS = 24_000
+# Parts of the sample that are held back in turn to calibrate the scores.
+FOLDS = 3
 _WORD = re.compile(r"[^\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NEXT = np.uint64(0xBF58476D1CE4E5B9)
@@ -36,16 +43,16 @@ _SKIP = np.uint64(0x94D049BB133111EB)
 class Rates:
     """Settings of FTRL-proximal: learning rate, its offset, the L1 and L2 penalties, passes over the sample.
 
-    The penalty is about twice the number of passes: what occurs in one or two
-    texts gets no weight, and the high learning rate gives rare telling words a
-    large one.
+    ``average_texts`` is the number of average texts added to those that have a
+    feature before its value is taken, which keeps chance out of rare features.
     """
 
-    alpha: float = 30.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 15.0
+    l1: float = 0.3
     l2: float = 1.0
-    passes: int = 8
+    passes: int = 3
+    average_texts: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -65,10 +72,28 @@ def features(text: str | None, codes: WordCodes, bits: int = BITS) -> np.ndarray
     return ((mixed * _MIX) >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def train(samples: list[tuple[np.ndarray, int]], rates: Rates = Rates(), bits: int = BITS) -> Model:
-    """Fits the weights on ``(distinct features, label)`` samples, in an order fixed by the sample itself."""
-    size = (1 << bits) + 1
-    z, n = np.zeros(size), np.zeros(size)
+def _values(toxic: np.ndarray, texts: np.ndarray, share: float, rates: Rates) -> np.ndarray:
+    """Logarithm of how much more often than on average texts with a feature are toxic; zero if not more often."""
+    if not share:
+        return np.zeros(len(texts))
+    found = (toxic + rates.average_texts * share) / (texts + rates.average_texts)
+    return np.log(np.maximum(found / share, 1))
+
+
+def _learn(samples: list[tuple[np.ndarray, int]], rates: Rates, size: int) -> tuple[np.ndarray, float]:
+    """What each feature adds to the log-odds of a text, and the bias."""
+    texts, toxic = np.zeros(size), np.zeros(size)
+    for at, label in samples:
+        texts[at] += 1
+        toxic[at] += label
+    share = sum(label for _, label in samples) / max(1, len(samples))
+    rows = []
+    for at, label in samples:
+        value = _values(toxic[at] - label, texts[at] - 1, share, rates)
+        # The last place is the bias.
+        rows.append((np.append(at[value > 0], size), np.append(value[value > 0], 1.0), label))
+
+    z, n = np.zeros(size + 1), np.zeros(size + 1)
 
     def weight(at: np.ndarray) -> np.ndarray:
         pull = np.maximum(np.abs(z[at]) - rates.l1, 0)
@@ -76,17 +101,62 @@ def train(samples: list[tuple[np.ndarray, int]], rates: Rates = Rates(), bits: i
 
     order = np.random.default_rng(7)
     for _ in range(rates.passes):
-        for k in order.permutation(len(samples)):
-            at, label = samples[k]
-            at = np.append(at, size - 1)
+        for k in order.permutation(len(rows)):
+            at, value, label = rows[k]
             w = weight(at)
-            error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
-            grown = np.sqrt(n[at] + error * error)
-            z[at] += error - (grown - np.sqrt(n[at])) / rates.alpha * w
-            n[at] += error * error
-    w = weight(np.arange(size))
-    used = np.flatnonzero(w[:-1])
-    return Model(float(w[-1]), used.astype(np.int32), w[used])
+            slope = (_chance(w @ value) - label) * value
+            grown = np.sqrt(n[at] + slope * slope)
+            z[at] += slope - (grown - np.sqrt(n[at])) / rates.alpha * w
+            n[at] += slope * slope
+    w = weight(np.arange(size + 1))
+    return w[:-1] * _values(toxic, texts, share, rates), float(w[-1])
+
+
+def _chance(odds: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-np.clip(odds, -35, 35)))
+
+
+def calibration(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Factor and offset that turn log-odds into those of a calibrated score.
+
+    A logistic fit by Newton steps. Labels are drawn in slightly from 0 and 1, so
+    that it stays finite where the two kinds of texts separate completely.
+    """
+    ones = labels.sum()
+    target = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
+    x = np.stack((np.clip(odds, -20, 20), np.ones(len(odds))), axis=1)
+
+    def loss(line: np.ndarray) -> float:
+        return float((np.logaddexp(0, x @ line) - target * (x @ line)).sum())
+
+    line = np.array([1.0, 0.0])
+    for _ in range(50):
+        chance = _chance(x @ line)
+        curve = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curve, x.T @ (chance - target))
+        while np.abs(step).max() > 1e-6 and loss(line - step) > loss(line):
+            step /= 2
+        if np.abs(step).max() <= 1e-6:
+            break
+        line -= step
+    return (float(line[0]), float(line[1])) if line[0] > 0 else (1.0, 0.0)
+
+
+def train(samples: list[tuple[np.ndarray, int]], rates: Rates = Rates(), bits: int = BITS) -> Model:
+    """Fits the weights on ``(distinct features, label)`` samples, in an order fixed by the sample itself."""
+    size = 1 << bits
+    labels = np.array([label for _, label in samples])
+    factor, offset = 1.0, 0.0
+    if 0 < labels.sum() < len(labels):
+        fold, odds = np.random.default_rng(3).integers(0, FOLDS, len(samples)), np.zeros(len(samples))
+        for held in range(FOLDS):
+            weights, bias = _learn([s for s, f in zip(samples, fold) if f != held], rates, size)
+            for k in np.flatnonzero(fold == held):
+                odds[k] = bias + weights[samples[k][0]].sum()
+        factor, offset = calibration(odds, labels)
+    weights, bias = _learn(samples, rates, size)
+    used = np.flatnonzero(weights)
+    return Model(factor * bias + offset, used.astype(np.int32), factor * weights[used])
 
 
 def bounded_sample(labels: DataFrame, max_rows: int) -> DataFrame:
@@ -153,4 +223,4 @@ def scores(spark: SparkSession, text: Column, model: Model, bits: int = BITS) ->
 def score_features(found: np.ndarray, bias: float, weights: np.ndarray) -> float:
     """The score of a text from its features; those without weight are dropped before repeats are."""
     telling = np.unique(found[weights[found] != 0])
-    return float(1 / (1 + np.exp(-np.clip(bias + weights[telling].sum(), -35, 35))))
+    return float(_chance(bias + weights[telling].sum()))
