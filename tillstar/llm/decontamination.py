@@ -3,19 +3,20 @@
 An item counts as leaked when a document holds at least ``threshold`` of the
 item's distinct five-word shingles, however long the document is.
 
-The search keeps a MinHash sketch of every item: its shingles with the smallest
-hashes. Items are partitioned by size, and the sketch length of a partition
-follows from its largest size, so that a document which misses at most
-``1 - threshold`` of an item's shingles still holds one of the sketch. No leak
-is lost to chance. Documents sharing a sketch hash with an item are candidates
-and are verified on the shingles themselves.
+The search keeps a MinHash sketch of every item: of its shingles that the fewest
+items share, those with the smallest hashes. A phrase that many items open with
+thus does not make every document that has it a candidate for all of them. Items
+are partitioned by size, and the sketch length of a partition follows from its
+largest size, so that a document which misses at most ``1 - threshold`` of an
+item's shingles still holds one of the sketch. No leak is lost to chance.
+Documents sharing a sketch hash with an item are candidates and are verified on
+the shingles themselves.
 
 Words are runs of letters and digits in lower case. An item of fewer than five
 words is one shorter shingle, and documents are also searched for runs of the
 lengths that such items have; texts without words hold no shingle and match
-nothing. Repeated rows
-of an id count as one document or item with all their shingles; rows without an
-id take no part.
+nothing. Long texts are searched whole. Repeated rows of an id count as one
+document or item with all their shingles; rows without an id take no part.
 """
 
 from __future__ import annotations
@@ -68,8 +69,9 @@ def item_sketches(items: DataFrame, threshold: float = THRESHOLD, shingle_words:
     sized = hashed.join(hashed.groupBy("item_id").agg(F.count("*").alias("size")), "item_id")
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("size")))
     length = F.floor(largest * (1 - threshold) + 1e-9) + 1
-    order = Window.partitionBy("item_id").orderBy("h")
-    ranked = sized.select(
+    sharing = hashed.groupBy("h").agg(F.count("*").alias("items"))
+    order = Window.partitionBy("item_id").orderBy("items", "h")
+    ranked = sized.join(sharing, "h").select(
         "item_id", "h", F.row_number().over(order).alias("place"), length.alias("length")
     )
     return ranked.filter(F.col("place") <= F.col("length")).select("item_id", "h")
@@ -96,11 +98,14 @@ def find_leaks(
         .select("doc_id", "item_id")
         .distinct()
     )
-    held = (
+    present = (
         texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", F.explode(F.array_distinct(_together([_runs("words", n) for n in sizes], "string"))).alias("shingle"))
-        .join(items, "shingle")
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
+        .join(items.select("shingle").distinct(), "shingle", "left_semi")
+    )
+    held = (
+        candidates.join(items, "item_id")
+        .join(present, ["doc_id", "shingle"])
         .groupBy("doc_id", "item_id")
         .agg(F.countDistinct("shingle").alias("held"))
     )

@@ -9,7 +9,9 @@ is well above one half, so that hosts with both kinds of pages stay allowed.
 
 Host edges are the absolute links in the pages' HTML, counted per pair of
 hosts, and the tie between a host and its parent domain in both directions,
-which also reaches hosts that only link within themselves.
+which also reaches hosts that only link within themselves. Ties end at the
+domain that someone registered: ``a.co.uk`` and ``b.co.uk`` are strangers, and
+numeric addresses have no parent.
 
 Urls without ``://`` and null urls have an empty host and path; hosts that no
 seed reaches, the empty one included, are allowed. Repeated pages are judged
@@ -28,6 +30,9 @@ from tillstar.llm.tables import stored
 DAMPING = 0.7
 TOLERANCE = 1e-3
 THRESHOLD = 0.75
+# Below a two-letter country domain these labels are open to everyone, as in co.uk or com.au.
+SHARED_LABELS = ["ac", "co", "com", "edu", "gob", "gov", "govt", "gv", "mil", "ne", "net", "nom", "or", "org", "sch"]
+NUMERIC = r"^[0-9.]+(:[0-9]*)?$"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -84,11 +89,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
     hosts = pages.select("host").unionByName(links.select(F.col("dst").alias("host"))).distinct()
     labels = F.split("host", r"\.")
-    # Every domain above a host, down to two labels: a.b.example.org, b.example.org, example.org.
+    country = F.element_at(labels, -1).rlike("^[a-z]{2}(:[0-9]*)?$")
+    suffix = F.when(country & F.try_element_at(labels, F.lit(-2)).isin(SHARED_LABELS), 2).otherwise(1)
+    # Every domain above a host, down to the registered one: a.b.example.org, b.example.org, example.org.
     above = F.transform(
-        F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+        F.sequence(F.lit(1), F.size(labels) - suffix), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    chains = hosts.filter(F.size(labels) > 2).select(above.alias("chain"))
+    below_registered = (F.size(labels) > suffix + 1) & ~F.col("host").rlike(NUMERIC)
+    chains = hosts.filter(below_registered).select(above.alias("chain"))
     ties = chains.select(F.explode(F.arrays_zip(
         F.slice("chain", F.lit(1), F.size("chain") - 1).alias("src"),
         F.slice("chain", F.lit(2), F.size("chain") - 1).alias("dst"),
