@@ -71,3 +71,10 @@ def test_a_common_surname_and_date_do_not_compare_everyone(spark):
     forms = names.select("full_name", F.explode(people._deletion_forms(F.col("full_name"))).alias("form"))
     compared = Counter(r["count"] for r in forms.groupBy("form").count().collect())
     assert sum(times * n * (n - 1) // 2 for n, times in compared.items()) < len(firsts)
+
+
+def test_forms_of_names_are_never_broadcast(spark, capsys):
+    similar_names(spark.createDataFrame([("g", "li wu"), ("g", "li wa")], "`group` string, full_name string")).explain()
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "Join" in line and "form" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)

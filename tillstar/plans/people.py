@@ -99,7 +99,9 @@ def similar_names(names: DataFrame) -> DataFrame:
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         a = left.withColumnRenamed("full_name", "a")
-        return a.join(right.withColumnRenamed("full_name", "b"), ["group", "form"])
+        # Names have about a hundred forms each, which Spark's size estimate leaves out. Without
+        # the hint it would broadcast them all through the driver.
+        return a.join(right.withColumnRenamed("full_name", "b").hint("merge"), ["group", "form"])
 
     forms = short.withColumn("form", F.explode(_deletion_forms(F.col("full_name"))))
     near = pairs(forms, forms).filter(F.col("a") < F.col("b"))
