@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.plans.reports import with_sale_date
+from tillstar.session import ensure_checkpoint_dir
 
 # Ages of sales, in horizons before the forecast, whose numbers a forecast rests on.
 AGES = [(0, 1), (1, 2), (2, 4), (4, None)]
 
 
-def _habits(sales: DataFrame, until: F.Column, horizon: int) -> DataFrame:
-    """What is known of every customer on a date: sales by age, and days since the first and last one."""
+def _habits(until: Column, horizon: int, prefix: str) -> list[Column]:
+    """What is known of a customer on a date: sales by age, and days since the first and last one."""
     age = F.datediff(until, "sale_date")
-    counts = []
+    age = F.when(age >= 0, age)
+    found = {}
     for newest, oldest in AGES:
         inside = age >= newest * horizon
         inside = inside if oldest is None else inside & (age < oldest * horizon)
-        counts.append(F.log1p(F.count_if(inside)).alias(f"sales_{newest}"))
-    return sales.filter(age >= 0).groupBy("user_uuid").agg(
-        *counts,
-        F.log1p(F.count(F.lit(1))).alias("sales"),
-        F.log1p(F.min(age)).alias("since_last"),
-        F.log1p(F.max(age)).alias("since_first"),
-    )
+        found[f"sales_{newest}"] = F.count_if(inside)
+    found |= {"sales": F.count(age), "since_last": F.min(age), "since_first": F.max(age)}
+    return [F.log1p(value).alias(prefix + name) for name, value in found.items()]
 
 
 def repurchase_forecast(orders: DataFrame, dates: DataFrame, horizon: int = 365) -> DataFrame:
@@ -40,20 +38,29 @@ def repurchase_forecast(orders: DataFrame, dates: DataFrame, horizon: int = 365)
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    ensure_checkpoint_dir(orders.sparkSession)
     sales = orders.select("date_uuid", "user_uuid").filter(F.col("user_uuid").isNotNull())
-    sales = sales.join(with_sale_date(dates), "date_uuid").select("user_uuid", "sale_date")
-    latest = sales.agg(F.max("sale_date")).first()[0]
-    now, before = F.lit(latest).cast("date"), F.date_sub(F.lit(latest).cast("date"), horizon)
-    known = _habits(sales, now, horizon)
-    buyers = sales.filter(F.col("sale_date") > before).select("user_uuid").distinct().withColumn("label", F.lit(1.0))
-    past = _habits(sales, before, horizon).join(buyers, "user_uuid", "left").fillna(0.0, ["label"])
-    gather = VectorAssembler(inputCols=[c for c in known.columns if c != "user_uuid"], outputCol="features")
-    examples = gather.transform(past).select("features", "label").persist()
+    sales = sales.join(with_sale_date(dates), "date_uuid").select("user_uuid", "sale_date").persist()
     try:
-        if not examples.take(1):
-            return known.select("user_uuid", F.lit(0.5).alias("repurchase_probability"))
-        model = LogisticRegression(regParam=1e-4).fit(examples)
+        latest = F.lit(sales.agg(F.max("sale_date")).first()[0]).cast("date")
+        before = F.date_sub(latest, horizon)
+        # The model reads this small table many times and the sales only once.
+        customers = sales.groupBy("user_uuid").agg(
+            *_habits(latest, horizon, "now_"),
+            *_habits(before, horizon, "past_"),
+            F.max((F.col("sale_date") > before).cast("double")).alias("label"),
+        ).checkpoint()
     finally:
-        examples.unpersist()
+        sales.unpersist()
+    names = [c.removeprefix("now_") for c in customers.columns if c.startswith("now_")]
+
+    def known(prefix: str) -> DataFrame:
+        return customers.select("user_uuid", "label", *[F.col(prefix + name).alias(name) for name in names])
+
+    gather = VectorAssembler(inputCols=names, outputCol="features")
+    examples = gather.transform(known("past_").filter("sales > 0")).select("features", "label")
+    if not examples.take(1):
+        return customers.select("user_uuid", F.lit(0.5).alias("repurchase_probability"))
+    model = LogisticRegression(regParam=1e-4).fit(examples)
     chance = vector_to_array("probability")[1]
-    return model.transform(gather.transform(known)).select("user_uuid", chance.alias("repurchase_probability"))
+    return model.transform(gather.transform(known("now_"))).select("user_uuid", chance.alias("repurchase_probability"))
