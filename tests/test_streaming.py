@@ -6,9 +6,9 @@ import os
 import tempfile
 
 from tests.compare import normalise
-from tillstar.plans import reports
+from tillstar.plans import jobs, reports
 from tillstar.plans.tables import RetailTables
-from tillstar.sources.raw import ORDERS
+from tillstar.sources.raw import DATES, ORDERS, PRODUCTS
 from tillstar.streaming import orders as streams
 
 
@@ -68,3 +68,35 @@ def test_aggregating_streams_equal_batch_reports(spark, small_dir, scratch):
         F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("order_count")
     )
     assert normalise(streams.hourly_revenue(spark, f"{folder}/hourly").collect()) == normalise(expected.collect())
+
+
+def test_a_backlog_of_many_small_files_is_one_batch(spark, small_dir, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    feed = write_feed(spark, small_dir, folder, 6)
+    os.makedirs(f"{folder}/source")
+    os.rename(feed, f"{folder}/source/{ORDERS}.parquet")
+    for name in (DATES, PRODUCTS):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{folder}/source/{name}.parquet")
+    t = RetailTables(spark, small_dir)
+    for job, output, batch_report in (
+        (jobs.stream_channel_volume, "channel_volume", lambda: reports.volume_by_channel(t.orders)),
+        (jobs.stream_daily_sales_upsert, "daily_sales", lambda: reports.daily_sales(t.orders, t.dates, t.products)),
+        (jobs.stream_revenue_by_hour, "hourly_updates", None),
+    ):
+        got = job(spark, f"{folder}/source", f"{folder}/{output}").collect()
+        assert len([f for f in os.listdir(f"{folder}/{output}/{output}") if "=" in f]) == 1
+        assert batch_report is None or normalise(got) == normalise(batch_report().collect())
+
+
+def test_state_is_kept_on_disk_and_session_settings_stay(spark, small_dir, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        jobs.stream_clean_orders(spark, small_dir, folder)
+        assert "HDFSBacked" in spark.conf.get(provider)
+    finally:
+        spark.conf.set(provider, before)
+    with open(f"{folder}/_checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
