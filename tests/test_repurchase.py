@@ -43,3 +43,14 @@ def test_short_records_give_even_chances(spark):
     dates = spark.createDataFrame([("d1", "2020", "1", "2", "10:00:00"), ("d2", "2020", "2", "2", None)], columns)
     assert {(r[0], r[1]) for r in repurchase_forecast(orders, dates).collect()} == {("u1", 0.5), ("u2", 0.5)}
     assert repurchase_forecast(orders.limit(0), dates).collect() == []
+
+
+def test_sales_are_read_once_for_one_row_per_customer(spark, capsys):
+    orders = spark.createDataFrame([("d1", "u1"), ("d2", "u1"), ("d2", "u2")], "date_uuid string, user_uuid string")
+    columns = "date_uuid string, year string, month string, day string, timestamp string"
+    dates = spark.createDataFrame([("d1", "2018", "1", "2", "10:00:00"), ("d2", "2020", "2", "2", None)], columns)
+    forecast = repurchase_forecast(orders, dates)
+    forecast.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+    assert {r[0] for r in forecast.collect()} == {"u1", "u2"}
