@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -54,3 +55,15 @@ def test_sales_are_read_once_for_one_row_per_customer(spark, capsys):
     plan = capsys.readouterr().out
     assert "Join" not in plan and "Exchange" not in plan
     assert {r[0] for r in forecast.collect()} == {"u1", "u2"}
+
+
+@pytest.mark.parametrize(("returning", "chance"), [([], 0), (["u1", "u2"], 1)])
+def test_forecast_in_a_session_that_observed_a_query(spark, returning, chance):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    sales = [("d1", "u1"), ("d1", "u2"), ("d2", "u3"), *[("d2", user) for user in returning]]
+    orders = spark.createDataFrame(sales, "date_uuid string, user_uuid string")
+    columns = "date_uuid string, year string, month string, day string, timestamp string"
+    dates = spark.createDataFrame([("d1", "2018", "1", "2", "10:00:00"), ("d2", "2020", "2", "2", None)], columns)
+    forecast = dict(repurchase_forecast(orders, dates).collect())
+    assert forecast.keys() == {"u1", "u2", "u3"}
+    assert forecast["u1"] == pytest.approx(chance)

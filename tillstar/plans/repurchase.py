@@ -36,7 +36,6 @@ def repurchase_forecast(orders: DataFrame, dates: DataFrame, horizon: int = 365)
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     ensure_checkpoint_dir(orders.sparkSession)
     sales = orders.select("date_uuid", "user_uuid").filter(F.col("user_uuid").isNotNull())
@@ -62,5 +61,7 @@ def repurchase_forecast(orders: DataFrame, dates: DataFrame, horizon: int = 365)
     if not examples.take(1):
         return customers.select("user_uuid", F.lit(0.5).alias("repurchase_probability"))
     model = LogisticRegression(regParam=1e-4).fit(examples)
-    chance = vector_to_array("probability")[1]
-    return model.transform(gather.transform(known("now_"))).select("user_uuid", chance.alias("repurchase_probability"))
+    # A fitted model holds its training session, which can't be sent to tasks once the session
+    # has observed a query. Its weights can.
+    margin = sum((F.col(n) * float(w) for n, w in zip(names, model.coefficients.toArray())), F.lit(model.intercept))
+    return known("now_").select("user_uuid", (1 / (1 + F.exp(-margin))).alias("repurchase_probability"))
