@@ -100,3 +100,18 @@ def test_state_is_kept_on_disk_and_session_settings_stay(spark, small_dir, scrat
         spark.conf.set(provider, before)
     with open(f"{folder}/_checkpoint/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
+
+
+def test_orders_are_told_apart_by_digest_across_batches(spark, scratch, capsys):
+    # Order rows and codes are made up for the test.
+    one, two = "d9050e01-d3cd-49d2-8a5f-12c4db727be3", "f53f0f83-0f23-4d1a-9dc9-8214d813d3f3"
+    folder = tempfile.mkdtemp(dir=scratch)
+    for number, keys in enumerate([[(one, None), (None, one), (one, two)], [(one, None), (None, None), (one, two)]]):
+        rows = [(number, number, day, "", "", user, None, None, None, None, "1") for day, user in keys]
+        spark.createDataFrame(rows, streams.RAW_ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+    feed = streams.read_order_stream(spark, f"{folder}/feed")
+    streams.clean_order_stream(feed).explain()
+    assert "StreamingDeduplicate [_digest" in capsys.readouterr().out
+    streams.stream_clean_orders(feed, f"{folder}/fact", f"{folder}/checkpoint")
+    got = spark.read.parquet(f"{folder}/fact").select("date_uuid", "user_uuid").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(one, None), (None, one), (one, two), (None, None)], key=str)
