@@ -115,3 +115,12 @@ def test_orders_are_told_apart_by_digest_across_batches(spark, scratch, capsys):
     streams.stream_clean_orders(feed, f"{folder}/fact", f"{folder}/checkpoint")
     got = spark.read.parquet(f"{folder}/fact").select("date_uuid", "user_uuid").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(one, None), (None, one), (one, two), (None, None)], key=str)
+
+
+def test_state_rows_are_not_looked_up_to_be_counted(spark, small_dir, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    feed = streams.read_order_stream(spark, write_feed(spark, small_dir, folder, 1))
+    writer = streams.clean_order_stream(feed).writeStream.format("noop")
+    progress = streams._run(spark, writer, f"{folder}/checkpoint").recentProgress
+    state = [p["stateOperators"][0] for p in progress if p["numInputRows"]]
+    assert state and all(s["numRowsUpdated"] > 0 and s["numRowsTotal"] <= 0 for s in state)
