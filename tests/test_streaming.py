@@ -124,3 +124,11 @@ def test_state_rows_are_not_looked_up_to_be_counted(spark, small_dir, scratch):
     progress = streams._run(spark, writer, f"{folder}/checkpoint").recentProgress
     state = [p["stateOperators"][0] for p in progress if p["numInputRows"]]
     assert state and all(s["numRowsUpdated"] > 0 and s["numRowsTotal"] <= 0 for s in state)
+
+
+def test_daily_batches_hold_only_the_columns_they_need(spark, small_dir, scratch, monkeypatch):
+    folder, seen = tempfile.mkdtemp(dir=scratch), []
+    with_amount = streams.with_amount
+    monkeypatch.setattr(streams, "with_amount", lambda batch, products: seen.append(batch.columns) or with_amount(batch, products))
+    jobs.stream_daily_sales_upsert(spark, small_dir, folder)
+    assert seen == [["date_uuid", "product_code", "product_quantity"]]
