@@ -18,6 +18,7 @@ from tillstar.operators.ordering import (
     number_bucket,
     prefix_max_before,
 )
+from tillstar.plans.sequence import sale_gaps
 
 keys = st.lists(st.tuples(st.integers(-30, 30), st.one_of(st.none(), st.integers(-5, 5))), min_size=0, max_size=60)
 
@@ -90,3 +91,22 @@ def test_nothing_is_written_between_the_steps(spark):
     df = spark.range(100).withColumn("k", F.col("id") % 7)
     for out in (global_lead(df, ["id"], ["k"], number_bucket("id", 10)), global_row_number(df, ["id"], number_bucket("id", 10))):
         assert "ExistingRDD" not in out._jdf.queryExecution().toString()
+
+
+def test_expand_counts_leaves_small_groups_where_they_lie(spark):
+    placed = spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("before"), F.lit(3).alias("n"))
+    out = expand_counts(placed, "n").select("id", "before", F.spark_partition_id().alias("after")).collect()
+    assert sorted(r["id"] for r in out) == sorted(list(range(40)) * 3)
+    assert all(r["before"] == r["after"] for r in out)
+
+
+def test_sale_gaps_when_one_date_key_ends_several_instants(spark):
+    columns = "date_uuid string, year string, month string, day string, timestamp string"
+    times = [("d1", "10:00:00"), ("d1", "10:00:05"), ("d0", "10:00:05"), ("d2", "12:00:00")]
+    dates = spark.createDataFrame([(key, "2020", "1", "2", time) for key, time in times], columns)
+    keys = "date_uuid string, user_uuid string, product_code string, store_code string"
+    orders = spark.createDataFrame([("d1", None, "p", "s"), ("d1", None, "p", "s"), ("d0", "u", None, "s"), ("d2", "u", "p", "s")], keys)
+    got = [(r["date_uuid"], r["sale_time"].second, r["gap_seconds"]) for r in sale_gaps(orders, dates).collect()]
+    assert sorted(got, key=str) == sorted(
+        [("d1", 0, 0), ("d1", 0, 5), ("d0", 5, 0), ("d1", 5, 0), ("d1", 5, 7195), ("d2", 0, None)], key=str
+    )

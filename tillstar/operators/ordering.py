@@ -97,16 +97,22 @@ def prefix_max_before(df: DataFrame, order: str, value: str, name: str, bucket:
 def expand_counts(df: DataFrame, count: str, chunk: int = 100_000, num_partitions: int | None = None) -> DataFrame:
     """Emits each row ``count`` times, dropping ``count``.
 
-    Rows with large counts are first split into chunks that are spread over
-    the partitions, so a hot group is expanded by many tasks, not one.
+    Rows are expanded where they lie. Only those with counts above ``chunk`` are
+    split into chunks and spread over the partitions, so a hot group is expanded
+    by many tasks, not one. With ``num_partitions``, all rows are spread over so many.
     """
-    n = num_partitions or default_partitions(df)
-    pieces = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col(count) / chunk).cast("int") - 1))
-    chunks = df.filter(F.col(count) > 0).withColumn("_piece", F.explode(pieces))
-    chunks = chunks.withColumn(
-        "_piece_size", F.least(F.lit(chunk), F.col(count) - F.col("_piece") * chunk)
-    ).drop(count)
-    spread = chunks.repartition(n)
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_piece_size").cast("int")))).drop(
-        "_piece", "_piece_size", "_copy"
-    )
+
+    def copies(rows: DataFrame, number: str) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(number).cast("int")))).drop(number, "_copy")
+
+    def spread(rows: DataFrame) -> DataFrame:
+        pieces = F.sequence(F.lit(0), F.ceil(F.col(count) / chunk).cast("int") - 1)
+        chunks = rows.withColumn("_piece", F.explode(pieces))
+        size = F.least(F.lit(chunk), F.col(count) - F.col("_piece") * chunk)
+        dealt = chunks.withColumn("_piece_size", size).drop(count, "_piece")
+        return copies(dealt.repartition(num_partitions or default_partitions(df)), "_piece_size")
+
+    if num_partitions:
+        return spread(df.filter(F.col(count) > 0))
+    small = copies(df.filter(F.col(count).between(1, chunk)), count)
+    return small.unionByName(spread(df.filter(F.col(count) > chunk)))

@@ -42,18 +42,25 @@ def sale_gaps(orders: DataFrame, dates: DataFrame) -> DataFrame:
     sales = sales_with_instant(orders, dates)
     order = ["sale_time", *SALE_KEYS]
     grouped = sales.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
-    instants = grouped.groupBy("sale_time").agg(F.max(F.struct(*SALE_KEYS, "_n")).alias("_last"))
-    led = global_lead(instants, ["sale_time"], ["sale_time"], hour_bucket("sale_time"), prefix="_following_")
-    lasts = led.select(
-        F.struct("sale_time", *[f"_last.{c}" for c in SALE_KEYS]).alias("_key"), "_following_sale_time"
+    last_sales = grouped.groupBy("sale_time").agg(F.max(F.struct(*SALE_KEYS)).alias("_last"))
+    # Only the instants are put in order; their last sales wait where they lie.
+    instants = sales.select("sale_time").distinct()
+    following = global_lead(instants, ["sale_time"], ["sale_time"], hour_bucket("sale_time"), prefix="_following_")
+    led = last_sales.join(following, "sale_time")
+    # Sales lie together by date_uuid since their join to the dates, so only the instants move.
+    lasts = led.groupBy(F.col("_last.date_uuid").alias("date_uuid")).agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("sale_time", F.struct("_last", F.col("_following_sale_time").alias("_time"))))
+        ).alias("_lasts")
     )
-    same_key = [F.col(c).eqNullSafe(F.col(f"_key.{c}")) for c in order]
-    marked = grouped.join(lasts, same_key, "left")
-    is_last = F.col("_key").isNotNull().cast("bigint")
+    marked = grouped.join(lasts, "date_uuid", "left").withColumn("_found", F.col("_lasts")[F.col("sale_time")])
+    same = F.struct(*SALE_KEYS).eqNullSafe(F.col("_found._last"))
+    marked = marked.select(*order, "_n", same.cast("bigint").alias("_is_last"), F.col("_found._time").alias("_following"))
+    is_last = F.col("_is_last")
     parts = F.explode(
         F.array(
             F.struct((F.col("_n") - is_last).alias("_n"), F.col("sale_time").alias("next_sale_time")),
-            F.struct(is_last.alias("_n"), F.col("_following_sale_time").alias("next_sale_time")),
+            F.struct(is_last.alias("_n"), F.col("_following").alias("next_sale_time")),
         )
     )
     split = marked.select(*order, parts.alias("_part")).select(*order, "_part._n", "_part.next_sale_time")
