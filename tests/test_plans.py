@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from tillstar.plans import jobs
+from tillstar.plans import jobs, quality
+from tillstar.plans.tables import RetailTables
+from tillstar.sources import raw
+from tillstar.sources.sinks import sink_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -48,3 +51,19 @@ def test_sale_order_is_never_computed_in_one_task(spark, small_dir):
                 assert column == "_bucket", name
             else:
                 assert column in ("_bucket", "year"), name
+
+
+def test_removed_records_are_found_without_reading_all_records_again(spark, small_dir):
+    """What is left to do after the search for repeats concerns only the repeated records."""
+    orders = raw.read_raw(spark, small_dir, raw.ORDERS)
+    assert plan_text(quality.removed_records("orders_table", orders)).count("FileScan parquet") <= 1
+
+
+def test_wide_fact_moves_orders_once_per_dimension(spark, small_dir, monkeypatch):
+    t, written = RetailTables(spark, small_dir), []
+    monkeypatch.setattr(jobs, "sink_table", lambda df, path: written.append(plan_text(df)) or sink_table(df, path))
+    jobs.sales_fact_wide(spark, small_dir)
+    moved = [line for line in written[0].splitlines() if "Exchange hashpartitioning(date_uuid" in line]
+    # The orders and the dates by date_uuid, and the orders without a date by their whole rows.
+    assert len(moved) == 3, written[0]
+    assert t.dates_by_uuid.schema["date_uuid"].dataType.typeName() == "binary"
