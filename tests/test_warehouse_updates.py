@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalise
+from tillstar.functions.text import packed_uuid, uuid_text
 from tillstar.plans import versions, warehouse
 from tillstar.sources import raw
 
@@ -59,6 +60,30 @@ def test_only_added_files_are_cleaned_and_nothing_changes_without_them(spark, sm
         assert cleaned[job] == rows.filter(F.pmod(F.xxhash64(F.lit(0), *rows.columns), F.lit(2)) == 1).count()
 
 
+def test_written_rows_are_compared_by_digest(spark, small_dir, scratch, monkeypatch):
+    arriving, target = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    add_part(spark, small_dir, arriving, 0, 2)
+    warehouse.update_warehouse(spark, arriving, target)
+    add_part(spark, small_dir, arriving, 1, 2)
+    plans, write = [], warehouse.sink_table
+
+    def watched(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(rows, path)
+
+    monkeypatch.setattr(warehouse, "sink_table", watched)
+    warehouse.update_warehouse(spark, arriving, target)
+    merges = [plan for plan in plans if "Join LeftAnti" in plan and "email_address" not in plan]
+    assert len(merges) == 5 and all("Join LeftAnti, (_digest" in plan for plan in merges)
+
+
+def test_packed_uuids_come_back_as_they_were(spark):
+    # Made-up uuids.
+    values = ["01234567-89ab-cdef-0123-456789abcdef", "0" * 8 + "-0000-0000-0000-" + "0" * 12, None]
+    rows = spark.createDataFrame([(v,) for v in values], "u string").select("u", uuid_text(packed_uuid("u")).alias("back"))
+    assert all(r.u == r.back for r in rows.collect())
+
+
 def test_lower_index_displaces_a_written_customer(spark, small_dir, scratch):
     arriving, target = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
     add_part(spark, small_dir, arriving, 0, 1)

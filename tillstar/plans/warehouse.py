@@ -13,8 +13,8 @@ noted there and builds the rest. Notes of earlier runs count for nothing.
 ``update_warehouse`` cleans only source files that were added since the last run
 and merges their rows into the written tables:
 
-* Tables without repeats gain the new rows that they do not hold yet. The written
-  rows are compared where they lie; only the new ones move.
+* Tables without repeats gain the new rows that they do not hold yet. Of the written
+  rows only short digests move; whole rows move only if they are new.
 * For customers, the written files also hold each email's lowest source index and
   the rows that lost their place to a missing uuid. A new row with a lower index
   displaces the written one; only files that hold displaced rows are rewritten.
@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tillstar.functions.text import packed_uuid, uuid_text
 from tillstar.plans import cleaning, versions
 from tillstar.plans.versions import TableVersion
 from tillstar.sources import card_files, raw, store_api
@@ -122,11 +123,14 @@ def write_counted(records: DataFrame, job: str, path: str) -> tuple[int, int]:
     kept = F.col(cleaning.REASON).isNull()
     rows_out = F.count(F.when(kept, F.lit(1))).alias("rows_out")
     if spec.dedup:
+        # Rows are grouped with packed uuids, which are a large part of what is shuffled.
+        uuids = [c for c in spec.columns if c in cleaning.UUID_COLUMNS]
+        staged = staged.withColumns({c: packed_uuid(c) for c in uuids})
         groups = staged.groupBy(cleaning.REASON, *spec.columns).agg(
             F.count(F.when(spec.records_in(), F.lit(1))).alias("_in")
         )
         counted = groups.observe(seen, F.sum("_in").alias("rows_in"), rows_out)
-        out = counted.filter(kept).select(*spec.columns)
+        out = counted.filter(kept).select(*spec.columns).withColumns({c: uuid_text(c) for c in uuids})
     else:
         counted = staged.observe(seen, F.count(F.when(spec.records_in(), F.lit(1))).alias("rows_in"), rows_out)
         firsts = kept | (F.col(cleaning.REASON) != cleaning.EMAIL_REPEAT)
@@ -206,15 +210,10 @@ def _merge_distinct(
     spark: SparkSession, job: str, target: str, previous: TableVersion, new: DataFrame
 ) -> tuple[list[str], int]:
     """Adds the new rows that a table without repeats does not hold yet; returns its paths and number of rows."""
-    written = versions.read_version(spark, previous)
-
-    def equal(left: DataFrame, right: DataFrame) -> list[F.Column]:
-        return [left[c].eqNullSafe(right[c]) for c in new.columns]
-
-    # The small new side can be sent to the written rows, which then need not move.
-    known = written.join(new, equal(written, new), "left_semi")
+    digest = cleaning.row_digest(new.columns).alias("_digest")
+    written = versions.read_version(spark, previous).select(digest)
     path = versions.new_path(target, LOAD_JOBS[job].table)
-    sink_table(new.join(known, equal(new, known), "left_anti"), path)
+    sink_table(new.select("*", digest).join(written, "_digest", "left_anti").select(*new.columns), path)
     return [*previous.paths, path], previous.rows_out + spark.read.parquet(path).count()
 
 
