@@ -13,6 +13,7 @@ from tillstar.functions.text import null_sentinels
 from tillstar.operators.ordering import expand_counts
 from tillstar.plans import cleaning
 from tillstar.plans.cleaning import REASON, card_length_allowed
+from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources import raw
 
 # Staging of each written table: (source table, stage function, written columns, de-duplicated).
@@ -29,10 +30,11 @@ STAGES = {
 def removed_records(table: str, source_df: DataFrame) -> DataFrame:
     """Every record the table's cleaning removes: ``table_name, reason, record``.
 
-    ``record`` is the source record as read, as JSON. Repeats are found by
-    counting each (cleaned row, source record) pair, keeping the smallest
-    source record of each cleaned row, and emitting the other copies; the copies
-    are spread over tasks, so a heavily repeated row is no bottleneck.
+    ``record`` is the source record as read, as JSON. Digests of the cleaned rows
+    tell which of them repeat, and only the records of those are looked at
+    further: each (cleaned row, source record) pair is counted, the smallest
+    source record of each cleaned row stays, and the other copies are emitted.
+    They are spread over tasks, so a heavily repeated row is no bottleneck.
     """
     _, stage, columns, dedup = STAGES[table]
     as_read = F.to_json(F.struct(*[F.col(c) for c in source_df.columns]))
@@ -42,9 +44,13 @@ def removed_records(table: str, source_df: DataFrame) -> DataFrame:
     )
     if not dedup:
         return dropped
-    kept = staged.filter(F.col(REASON).isNull()).select(F.struct(*columns).alias("_row"), "_record")
-    pairs = kept.groupBy("_row", "_record").agg(F.count(F.lit(1)).alias("_m"))
-    firsts = kept.groupBy("_row").agg(F.min("_record").alias("_first"))
+    rows = staged.filter(F.col(REASON).isNull()).select(cleaning.row_digest(columns).alias("_row"), "_record")
+    repeated = rows.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_row")
+    kept = rows.join(repeated, "_row", "left_semi").repartition("_row", "_record")
+    ensure_checkpoint_dir(source_df.sparkSession)
+    # Read twice below; without the checkpoint, all source records would be too.
+    pairs = kept.groupBy("_row", "_record").agg(F.count(F.lit(1)).alias("_m")).checkpoint()
+    firsts = pairs.groupBy("_row").agg(F.min("_record").alias("_first"))
     copies = pairs.join(firsts, "_row").select(
         F.lit(table).alias("table_name"),
         F.lit(cleaning.DUPLICATE).alias("reason"),
