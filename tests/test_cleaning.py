@@ -156,6 +156,17 @@ def test_gap_order_chronological_versus_text(spark):
     assert [(r.year, r.avg_gap_seconds) for r in text] == [("2021", -242 * 86400.0)]
 
 
+def test_sales_of_one_instant_are_ordered_by_year_text(spark):
+    dates = [
+        ("00:00:00", "2", "2001", "1", "Morning", UUID_C),
+        ("00:00:00", "2", "2001.0", "1", "Morning", UUID_A),
+        ("00:00:00", "2", "2002", "1", "Morning", UUID_B),
+    ]
+    o, p, s, d = star_tables(spark, [order(i, i, date=u) for i, u in enumerate((UUID_A, UUID_B, UUID_C))], dates=dates)
+    gaps = {r.year: r.avg_gap_seconds for r in sequence.avg_sale_gap_by_year(o, d).collect()}
+    assert gaps == {"2001": 0.0, "2001.0": 365 * 86400.0}
+
+
 def test_amount_is_exact_decimal(spark):
     o, p, s, d = star_tables(spark, [order(0, 0, qty="3")])
     assert reports.sales_by_category(o, p).collect()[0].total_sales == Decimal("3.75")

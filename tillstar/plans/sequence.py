@@ -72,20 +72,17 @@ def sale_gaps(orders: DataFrame, dates: DataFrame) -> DataFrame:
 def avg_sale_gap_by_year(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Mean gap from each sale to the next, chronologically over all sales, per year text.
 
-    Sales sharing an instant have gaps of 0 except the last of them (by the
-    sale keys, as in ``sale_gaps``), whose gap runs to the next distinct
-    instant. So sales are first collapsed to one row per (instant, year)
-    with its count and its last sale key; ordering those rows by instant,
-    key and year, each row's gap to the following row is 0 within an instant
-    and the real gap for the instant's last row. A gap across New Year counts
-    in the earlier year. The joined sales are read once.
+    Sales sharing an instant are ordered by year text. All but the last have
+    gaps of 0; the last one's gap runs to the next distinct instant. So sales
+    are first collapsed to one row per (instant, year) with its count, and no
+    sale keys have to be moved; ordering those rows by instant and year, each
+    row's gap to the following row is 0 within an instant and the real gap for
+    the instant's last row. A gap across New Year counts in the earlier year.
+    The joined sales are read once.
     """
     sales = sales_with_instant(orders, dates, ["year"])
-    groups = sales.groupBy("sale_time", "year").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.struct(*SALE_KEYS)).alias("_last_key")
-    )
-    order = ["sale_time", "_last_key", "year"]
-    led = global_lead(groups, order, ["sale_time"], hour_bucket("sale_time"), prefix="_following_")
+    groups = sales.groupBy("sale_time", "year").agg(F.count(F.lit(1)).alias("_n"))
+    led = global_lead(groups, ["sale_time", "year"], ["sale_time"], hour_bucket("sale_time"), prefix="_following_")
     gap = seconds_between(F.col("sale_time"), F.col("_following_sale_time")).cast("double")
     per_year = led.groupBy("year").agg(
         F.sum("_n").alias("_n"),
