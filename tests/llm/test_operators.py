@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -118,6 +119,16 @@ def test_toxicity_learns_rare_words():
     assert np.mean(hit[::4]) > 0.8 and sum(hit) == sum(hit[::4])
 
 
+def test_toxicity_training_takes_less_memory_than_its_texts():
+    draw = np.random.default_rng(1)
+    samples = [(np.unique(draw.integers(0, 4096, 1500, np.int32)), i % 2) for i in range(800)]
+    tracemalloc.start()
+    toxicity.train(samples, toxicity.Rates(passes=1), bits=12)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(found.nbytes for found, _ in samples) / 2
+
+
 def test_quality_finds_the_bad_passage(spark):
     junk = " ".join("$$$ ### | 000" for _ in range(40))
     texts = [prose(i, 150) + (" " + junk if i % 3 == 0 else "") + " " + prose(i + 900, 100) for i in range(300)]

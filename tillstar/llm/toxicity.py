@@ -87,28 +87,32 @@ def _learn(samples: list[tuple[np.ndarray, int]], rates: Rates, size: int) -> tu
         texts[at] += 1
         toxic[at] += label
     share = sum(label for _, label in samples) / max(1, len(samples))
-    rows = []
-    for at, label in samples:
-        value = _values(toxic[at] - label, texts[at] - 1, share, rates)
-        # The last place is the bias.
-        rows.append((np.append(at[value > 0], size), np.append(value[value > 0], 1.0), label))
-
-    z, n = np.zeros(size + 1), np.zeros(size + 1)
+    # A feature's value to a text leaves out that text, so it depends on the label only. The last place is the bias.
+    values = {
+        label: np.append(_values(toxic - label, np.maximum(texts - 1, 0), share, rates), 1.0)
+        for label in {label for _, label in samples}
+    }
 
-    def weight(at: np.ndarray) -> np.ndarray:
-        pull = np.maximum(np.abs(z[at]) - rates.l1, 0)
-        return -np.sign(z[at]) * pull / ((rates.beta + np.sqrt(n[at])) / rates.alpha + rates.l2)
+    def weight(z: np.ndarray, root: np.ndarray) -> np.ndarray:
+        pull = np.maximum(np.abs(z) - rates.l1, 0)
+        return -np.sign(z) * pull / ((rates.beta + root) / rates.alpha + rates.l2)
 
+    z, n = np.zeros(size + 1), np.zeros(size + 1)
     order = np.random.default_rng(7)
     for _ in range(rates.passes):
-        for k in order.permutation(len(rows)):
-            at, value, label = rows[k]
-            w = weight(at)
+        for k in order.permutation(len(samples)):
+            found, label = samples[k]
+            at = np.append(found, size)
+            value = values[label][at]
+            at, value = at[value > 0], value[value > 0]
+            pulls, squares = z[at], n[at]
+            root = np.sqrt(squares)
+            w = weight(pulls, root)
             slope = (_chance(w @ value) - label) * value
-            grown = np.sqrt(n[at] + slope * slope)
-            z[at] += slope - (grown - np.sqrt(n[at])) / rates.alpha * w
-            n[at] += slope * slope
-    w = weight(np.arange(size + 1))
+            squares += slope * slope
+            z[at] = pulls + (slope - (np.sqrt(squares) - root) / rates.alpha * w)
+            n[at] = squares
+    w = weight(z, np.sqrt(n))
     return w[:-1] * _values(toxic, texts, share, rates), float(w[-1])
 
 
